@@ -65,9 +65,9 @@ def mask_last4(col: str) -> str:
     return f"({lit(SSN_PAD)} || right({col}, 4))"
 
 
-def anonymized_users(table: str, seed: str, source: str | None = None) -> str:
+def anonymized_users(table: str, seed: str, source: str | None = None, keep_source: bool = False) -> str:
     """SELECT of ``table`` anonymized with ``seed``, optionally with a source column."""
-    src = f", {lit(source)} AS source" if source else ""
+    src = f", {lit(source)} AS source" if source else (", source" if keep_source else "")
     return (
         f"SELECT id, tenant_id, region_code, {email(seed, 'id')} AS email, {full_name(seed, 'id')} AS full_name, "
         f"created_at, CAST(NULL AS BLOB) AS national_id_encrypted, valid_from, valid_to, "
@@ -77,12 +77,30 @@ def anonymized_users(table: str, seed: str, source: str | None = None) -> str:
     )
 
 
-def masked_users(table: str, seed: str, source: str | None = None, where: str = "TRUE") -> str:
+def masked_users(table: str, seed: str, source: str | None = None, where: str = "TRUE", keep_source: bool = False) -> str:
     """SELECT of ``table`` under the users masking rules."""
-    src = f", {lit(source)} AS source" if source else ""
+    src = f", {lit(source)} AS source" if source else (", source" if keep_source else "")
     return (
         f"SELECT id, tenant_id, region_code, {mask_email('email')} AS email, "
         f"CASE WHEN full_name IS NOT NULL THEN {first_name(seed, 'id')} END AS full_name, created_at, "
         f"CAST(NULL AS BLOB) AS national_id_encrypted, valid_from, valid_to, {mask_last4('ssn')} AS ssn, "
         f"CAST(NULL AS BIGINT) AS national_id_number{src} FROM {table} WHERE {where}"
     )
+
+
+def uuid7(ts: str, salt: str) -> str:
+    """The time-ordered id of ``terrane.operators.dml.uuid7``."""
+    ms = f"lpad(lower(hex(epoch_us({ts}) // 1000)), 12, '0')"
+    h = f"sha256(CAST({salt} AS VARCHAR))"
+    variant = f"substr('89ab', CAST(('0x' || substr({h}, 4, 1)) AS INTEGER) % 4 + 1, 1)"
+    return (
+        f"(substr({ms}, 1, 8) || '-' || substr({ms}, 9, 4) || '-7' || substr({h}, 1, 3) || '-' || {variant} || "
+        f"substr({h}, 5, 3) || '-' || substr({h}, 8, 12))"
+    )
+
+
+VERSIONS = "(SELECT *, 'live' AS source FROM app_users UNION ALL SELECT *, 'history' AS source FROM user_history)"
+
+
+def current_at(ts: str) -> str:
+    return f"valid_from <= {ts} AND (valid_to IS NULL OR {ts} < valid_to)"
