@@ -123,13 +123,18 @@ def bits_to_hex(bits128: Column) -> Column:
 def format_address(family: Column, hex32: Column) -> Column:
     """Canonical text of an address: dotted quad for IPv4, compressed IPv6
     otherwise, with IPv4-mapped IPv6 written as '::ffff:a.b.c.d'."""
-    v4 = F.concat_ws(".", *[F.conv(F.substring(hex32, 25 + 2 * i, 2), 16, 10) for i in range(4)])
-    mapped = hex32.startswith(V4_MAPPED_PREFIX)
-    return (
-        F.when(family == "4", v4)
-        .when((family == "6") & mapped, F.concat(F.lit("::ffff:"), v4))
-        .when(family == "6", format_ipv6(hex32))
-    )
+
+    def body(a):
+        fam, h = a["family"], a["hex"]
+        v4 = F.concat_ws(".", *[F.conv(F.substring(h, 25 + 2 * i, 2), 16, 10) for i in range(4)])
+        return (
+            F.when(fam == "4", v4)
+            .when((fam == "6") & h.startswith(V4_MAPPED_PREFIX), F.concat(F.lit("::ffff:"), v4))
+            .when(fam == "6", format_ipv6(h))
+        )
+
+    bound = F.struct(family.alias("family"), hex32.alias("hex"))
+    return F.element_at(F.transform(F.array(bound), body), 1)
 
 
 def format_ipv6(hex32: Column) -> Column:
