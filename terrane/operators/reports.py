@@ -280,3 +280,11 @@ def storage_estimate(projects: DataFrame, total_bytes: int) -> DataFrame:
     return projects.crossJoin(F.broadcast(n)).select(
         "tenant_id", share.alias("storage_est_bytes"), size_label(share).alias("storage_est")
     )
+
+
+def volume_by_region(transactions: DataFrame, region_col: str = "region", amount_col: str = "amount") -> DataFrame:
+    """Transaction count and exact decimal volume per region."""
+    return transactions.groupBy(F.col(region_col).alias("region")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(F.col(amount_col).cast("decimal(18,2)")).alias("volume"),
+    )
