@@ -3,23 +3,24 @@
 Bit k of the pseudonym is bit k of the address XOR a keyed function of the
 address's first k bits.  Two addresses sharing their first j bits therefore
 give pseudonyms sharing exactly their first j bits, and the mapping is
-undone bit by bit from the top.  The keyed function of a prefix is the XOR of
-the leading bits of AES_K1(block) and AES_K2(block), where the 32-byte key
-holds the two AES-128 keys and the block is the prefix followed by a 1 bit
-and zeros.  Addresses are handled as 128 bits; IPv4 uses the IPv4-mapped
-form and only its last 32 bits change, so IPv4 maps to IPv4.
-
-Encryption computes every bit independently (a ``transform`` over bit
-positions); decryption is a fold (``aggregate``) since each bit needs the
-bits recovered before it.
+undone bit by bit from the top.  The keyed function of a prefix is the
+leading bit of AES_K1(block), where the block is the prefix followed by a 1
+bit and zeros; the result is then whitened with the constant AES_K2(0), which
+also preserves shared prefixes.  The 32-byte key holds the two AES-128 keys.  Addresses are handled as 128 bits (two signed 64-bit halves);
+IPv4 uses the IPv4-mapped form and only its last 32 bits change, so IPv4
+maps to IPv4.
+
+Encrypting a table explodes (address, bit position) rows so that the AES
+calls run in generated code and gathers the flip bits with ``bit_or``;
+decryption folds the recovered bits with ``aggregate``, since each bit needs
+the bits above it.  Both use 64-bit arithmetic only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrane.functions.addresses import bits_to_hex, hex_to_bits
 from terrane.functions.ciphers import let
 
 BITS = 128
@@ -33,50 +34,150 @@ def _keys(key) -> tuple[Column, Column]:
     return F.substring(key, 1, 16), F.substring(key, 17, 16)
 
 
-def _flip(prefix: Column, k1: Column, k2: Column) -> Column:
-    """The keyed bit for the position after ``prefix`` (the address bits before it), as 0 or 1."""
-    padded = F.rpad(F.concat(prefix, F.lit("1")), BITS, "0")
+def halves(hex32: Column) -> tuple[Column, Column]:
+    """32 hex digits as two signed 64-bit halves (high, low)."""
+    return (
+        F.conv(F.substring(hex32, 1, 16), 16, -10).cast("bigint"),
+        F.conv(F.substring(hex32, 17, 16), 16, -10).cast("bigint"),
+    )
 
-    def lead(block, key):
-        return (F.substring(F.hex(F.aes_encrypt(block, key, F.lit("ECB"), F.lit("PKCS"))), 1, 1) >= "8").cast("int")
 
-    return let(F.unhex(bits_to_hex(padded)), lambda block: F.pmod(lead(block, k1) + lead(block, k2), F.lit(2)))
+def _hex16(x: Column) -> Column:
+    return F.lpad(F.lower(F.hex(x)), 16, "0")
+
+
+def to_hex32(hi: Column, lo: Column) -> Column:
+    return F.concat(_hex16(hi), _hex16(lo))
+
+
+def _shl(x: Column, n: Column) -> Column:
+    return F.call_function("shiftleft", x, n)
+
+
+def _shru(x: Column, n: Column) -> Column:
+    return F.call_function("shiftrightunsigned", x, n)
+
+
+def _top(j: Column) -> Column:
+    """A mask of the top ``j`` bits of a 64-bit half (0 <= j <= 64)."""
+    return F.when(j <= 0, F.lit(0).cast("bigint")).otherwise(_shl(F.lit(-1).cast("bigint"), 64 - j))
+
+
+def _bit(j: Column) -> Column:
+    """The 64-bit half with only bit ``j`` (from the top) set."""
+    return _shl(F.lit(1).cast("bigint"), 63 - j)
+
+
+def _prefix_block(hi: Column, lo: Column, k: Column) -> Column:
+    """The AES block for position ``k``: the bits above ``k``, a 1 bit, then zeros."""
+    high = k < 64
+    phi = F.when(high, hi.bitwiseAND(_top(k)).bitwiseOR(_bit(k))).otherwise(hi)
+    plo = F.when(high, F.lit(0).cast("bigint")).otherwise(lo.bitwiseAND(_top(k - 64)).bitwiseOR(_bit(k - 64)))
+    return F.unhex(F.concat(F.lpad(F.hex(phi), 16, "0"), F.lpad(F.hex(plo), 16, "0")))
+
+
+def _flip(hi: Column, lo: Column, k: Column, k1: Column) -> Column:
+    """Keyed bit (0 or 1) for position ``k``: the leading bit of AES_K1 of the prefix block."""
+    aes = F.aes_encrypt(_prefix_block(hi, lo, k), k1, F.lit("ECB"), F.lit("PKCS"))
+    return (F.substring(F.hex(aes), 1, 1) >= "8").cast("bigint")
+
+
+def _mask(k2: Column, family: Column) -> tuple[Column, Column]:
+    """Whitening halves AES_K2(0); for IPv4 only its last 32 bits, so IPv4 stays IPv4."""
+    full = F.aes_encrypt(F.lit(bytearray(16)), k2, F.lit("ECB"), F.lit("PKCS"))
+    hi = F.conv(F.hex(F.substring(full, 1, 8)), 16, -10).cast("bigint")
+    lo = F.conv(F.hex(F.substring(full, 9, 8)), 16, -10).cast("bigint")
+    v4 = family == "4"
+    return (
+        F.when(v4, F.lit(0).cast("bigint")).otherwise(hi),
+        F.when(v4, lo.bitwiseAND(F.lit(0xFFFFFFFF).cast("bigint"))).otherwise(lo),
+    )
+
+
+def _bit_at(hi: Column, lo: Column, k: Column) -> Column:
+    return F.when(k < 64, _shru(hi, 63 - k)).otherwise(_shru(lo, 127 - k)).bitwiseAND(
+        F.lit(1).cast("bigint"))
+
+
+def _place(bit: Column, k: Column) -> tuple[Column, Column]:
+    zero = F.lit(0).cast("bigint")
+    return (
+        F.when(k < 64, _shl(bit, 63 - k)).otherwise(zero),
+        F.when(k >= 64, _shl(bit, 127 - k)).otherwise(zero),
+    )
 
 
 def _first_bit(family: Column) -> Column:
     return F.when(family == "4", F.lit(96)).otherwise(F.lit(0))
 
 
+def encrypt_rows(df: DataFrame, family: str, hex_col: str, key, out: str) -> DataFrame:
+    """Adds ``out``: the pseudonym (32 hex digits) of each row's address.
+
+    Every (address, bit position) pair becomes a row, so the AES calls run in
+    generated code, one per bit; the flip bits are then gathered per address
+    with ``bit_or``.  Expects one row per address (deduplicate first).
+    """
+    k1, k2 = _keys(key)
+    hi, lo = halves(F.col(hex_col))
+    base = df.withColumns({"_hi": hi, "_lo": lo, "_start": _first_bit(F.col(family))})
+    bits = base.where(F.col(hex_col).isNotNull()).select(
+        F.col(hex_col).alias("_h"), "_hi", "_lo", F.explode(F.sequence(F.col("_start"), F.lit(BITS - 1))).alias("_k")
+    )
+    flips = bits.withColumn("_f", _flip(F.col("_hi"), F.col("_lo"), F.col("_k"), k1))
+    put_hi, put_lo = _place(F.col("_f"), F.col("_k"))
+    gathered = flips.groupBy("_h").agg(F.bit_or(put_hi).alias("_fhi"), F.bit_or(put_lo).alias("_flo"))
+    joined = base.join(gathered, base[hex_col] == gathered["_h"], "left")
+    mask_hi, mask_lo = _mask(k2, F.col(family))
+    pseudo = to_hex32(
+        F.col("_hi").bitwiseXOR(F.col("_fhi")).bitwiseXOR(mask_hi),
+        F.col("_lo").bitwiseXOR(F.col("_flo")).bitwiseXOR(mask_lo),
+    )
+    return joined.withColumn(out, F.when(F.col(hex_col).isNotNull(), pseudo)).drop(
+        "_hi", "_lo", "_start", "_h", "_fhi", "_flo")
+
+
 def encrypt(family: Column, hex32: Column, key) -> Column:
-    """Pseudonym (32 hex digits) of an address given as family and 32 hex digits."""
+    """Pseudonym (32 hex digits) of one address, as a single column expression."""
     k1, k2 = _keys(key)
+    hi0, lo0 = halves(hex32)
 
-    def body(addr):
-        bits, start = addr["bits"], addr["start"]
-        flipped = F.transform(
-            F.sequence(start, F.lit(BITS - 1)),
-            lambda k: F.pmod(F.substring(bits, k + 1, 1).cast("int") + _flip(F.substring(bits, 1, k), k1, k2), F.lit(2)),
-        )
-        return bits_to_hex(F.concat(F.substring(bits, 1, start), F.array_join(flipped, "")))
+    def body(a):
+        hi, lo = a["hi"], a["lo"]
+        zero = F.lit(0).cast("bigint")
+
+        def step(acc, k):
+            put_hi, put_lo = _place(_flip(hi, lo, k, k1), k)
+            return F.struct(acc["hi"].bitwiseOR(put_hi).alias("hi"), acc["lo"].bitwiseOR(put_lo).alias("lo"))
+
+        flips = F.aggregate(F.sequence(a["start"], F.lit(BITS - 1)), F.struct(zero.alias("hi"), zero.alias("lo")), step)
+        mask_hi, mask_lo = _mask(k2, a["family"])
+        return to_hex32(hi.bitwiseXOR(flips["hi"]).bitwiseXOR(mask_hi), lo.bitwiseXOR(flips["lo"]).bitwiseXOR(mask_lo))
 
-    addr = F.struct(hex_to_bits(hex32).alias("bits"), _first_bit(family).alias("start"))
-    return F.when(hex32.isNotNull(), let(addr, body))
+    bound = F.struct(hi0.alias("hi"), lo0.alias("lo"), _first_bit(family).alias("start"), family.alias("family"))
+    return F.when(hex32.isNotNull(), let(bound, body))
 
 
 def decrypt(family: Column, hex32: Column, key) -> Column:
     """Address (32 hex digits) whose pseudonym is ``hex32``."""
     k1, k2 = _keys(key)
-
-    def body(addr):
-        bits, start = addr["bits"], addr["start"]
-        recovered = F.aggregate(
-            F.sequence(start, F.lit(BITS - 1)),
-            F.substring(bits, 1, start),
-            lambda acc, k: F.concat(
-                acc, F.pmod(F.substring(bits, k + 1, 1).cast("int") + _flip(acc, k1, k2), F.lit(2)).cast("string")
-            ),
+    hi0, lo0 = halves(hex32)
+
+    def body(a):
+        mask_hi, mask_lo = _mask(k2, a["family"])
+        hi, lo, start = a["hi"].bitwiseXOR(mask_hi), a["lo"].bitwiseXOR(mask_lo), a["start"]
+        init = F.struct(
+            F.when(start >= 64, hi).otherwise(hi.bitwiseAND(_top(start))).alias("hi"),
+            F.when(start > 64, lo.bitwiseAND(_top(start - 64))).otherwise(F.lit(0).cast("bigint")).alias("lo"),
         )
-        return bits_to_hex(recovered)
 
-    addr = F.struct(hex_to_bits(hex32).alias("bits"), _first_bit(family).alias("start"))
-    return F.when(hex32.isNotNull(), let(addr, body))
+        def step(acc, k):
+            plain = _bit_at(hi, lo, k).bitwiseXOR(_flip(acc["hi"], acc["lo"], k, k1))
+            put_hi, put_lo = _place(plain, k)
+            return F.struct(acc["hi"].bitwiseOR(put_hi).alias("hi"), acc["lo"].bitwiseOR(put_lo).alias("lo"))
+
+        out = F.aggregate(F.sequence(start, F.lit(BITS - 1)), init, step)
+        return to_hex32(out["hi"], out["lo"])
+
+    bound = F.struct(hi0.alias("hi"), lo0.alias("lo"), _first_bit(family).alias("start"), family.alias("family"))
+    return F.when(hex32.isNotNull(), let(bound, body))

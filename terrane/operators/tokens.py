@@ -64,7 +64,7 @@ def pseudonymize_addresses(df: DataFrame, client_col: str, key, out: str = "pseu
     """
     distinct = df.select(F.col(client_col).alias("_client")).where(F.col("_client").isNotNull()).distinct()
     parsed = addresses.with_address(distinct, "_client")
-    mapped = parsed.withColumn("_p", pseudonyms.encrypt(F.col("addr_family"), F.col("addr_hex"), key)).select(
+    mapped = pseudonyms.encrypt_rows(parsed, "addr_family", "addr_hex", key, "_p").select(
         "_client", addresses.format_address(F.col("addr_family"), F.col("_p")).alias(out)
     )
     return df.join(mapped, F.col(client_col) == F.col("_client"), "left").drop("_client")
