@@ -10,10 +10,11 @@ table is broadcast only behind a row-count check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrane.functions import addresses
+from terrane.operators import sequences
 from terrane.operators.reports import join_small
 
 BUCKET_BITS = 16
@@ -154,12 +155,12 @@ def request_regions(log: DataFrame, ranges: DataFrame) -> DataFrame:
 def impossible_travel(events: DataFrame, ranges: DataFrame, max_gap_seconds: float) -> DataFrame:
     """Consecutive events of one actor in two different regions (EU or US) within ``max_gap_seconds``."""
     placed = request_regions(events.drop("region_code"), ranges).select("id", "actor_id", "occurred_at", "region_code")
-    w = Window.partitionBy("actor_id").orderBy("occurred_at", "id")
-    pairs = placed.select(
+    linked = sequences.neighbors(placed, "actor_id", ["occurred_at", "id"], ["id", "region_code", "occurred_at"])
+    pairs = linked.select(
         "actor_id",
-        F.lag("id").over(w).alias("first_id"), F.col("id").alias("second_id"),
-        F.lag("region_code").over(w).alias("first_region"), F.col("region_code").alias("second_region"),
-        ((F.unix_micros(F.col("occurred_at")) - F.unix_micros(F.lag("occurred_at").over(w))) / 1e6).alias("gap_seconds"),
+        F.col("_prev.id").alias("first_id"), F.col("id").alias("second_id"),
+        F.col("_prev.region_code").alias("first_region"), F.col("region_code").alias("second_region"),
+        ((F.unix_micros(F.col("occurred_at")) - F.unix_micros(F.col("_prev.occurred_at"))) / 1e6).alias("gap_seconds"),
     )
     both = F.col("first_region").isin("EU", "US") & F.col("second_region").isin("EU", "US")
     return pairs.where(

@@ -1,9 +1,11 @@
 """Row history: versions from a change feed, point-in-time reads, diffs and merges.
 
 A version is a row image with a half-open period [valid_from, valid_to);
-valid_to NULL means still current.  Versions come from the change feed by a
-window over each id ordered by (commit_ts, seq): the next change of an id
-closes the period the previous insert or update opened.  Latest-wins merges
+valid_to NULL means still current.  Versions come from the change feed ordered
+by (commit_ts, seq) within each id: the next change of an id closes the
+period the previous insert or update opened.  The ordering runs on
+range-partitioned segments (``terrane.operators.sequences``), so an id with
+a huge number of changes is spread over many tasks.  Latest-wins merges
 use ``max_by`` aggregates, which combine partially before the shuffle, so a
 hot id never gathers all its changes in one place.
 """
@@ -12,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrane.operators import sequences
+
 # Columns of the row image carried by a change.
 IMAGE_COLUMNS = ("id", "tenant_id", "region_code", "email", "full_name", "created_at", "ssn", "national_id_number")
 # Columns compared when deciding whether a user row changed.
@@ -41,8 +45,8 @@ def version_rows(changes: DataFrame) -> DataFrame:
     dropped, so periods of one id never overlap.
     """
     c = clean_changes(changes)
-    order = Window.partitionBy("id").orderBy("commit_ts", "seq")
-    with_next = c.withColumn("valid_to", F.lead("commit_ts").over(order))
+    with_next = sequences.neighbors(c, "id", ["commit_ts", "seq"], ["commit_ts"])
+    with_next = with_next.withColumn("valid_to", F.col("_next.commit_ts")).drop("_prev", "_next")
     versions = with_next.where(F.col("op").isin("I", "U")).where(
         F.col("valid_to").isNull() | (F.col("valid_to") != F.col("commit_ts"))
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension broadcast without a shuffle; larger ones use a hash join.
@@ -195,12 +195,14 @@ def platform_metrics(projects: DataFrame, users: DataFrame, history: DataFrame,
 def writer_tenant(changes: DataFrame) -> DataFrame:
     """One row per change (by seq) with ``writer_tenant``: its own tenant for I and U,
     the tenant of the id's latest earlier I or U (by commit_ts, seq) for D."""
+    from terrane.operators import sequences
+
     c = changes.where(F.col("op").isin("I", "U", "D")).dropDuplicates(["seq"])
-    w = Window.partitionBy("id").orderBy("commit_ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.last(F.when(F.col("op").isin("I", "U"), F.struct("tenant_id")), ignorenulls=True).over(w)
+    upsert = F.when(F.col("op").isin("I", "U"), F.struct("tenant_id"))
+    c = sequences.last_before(c, "id", ["commit_ts", "seq"], upsert, "_prev")
     # A delete without an id names no user, so it has no writer tenant.
-    deleted = F.when(F.col("id").isNotNull(), prev["tenant_id"])
-    return c.withColumn("writer_tenant", F.when(F.col("op") == "D", deleted).otherwise(F.col("tenant_id")))
+    deleted = F.when(F.col("id").isNotNull(), F.col("_prev.tenant_id"))
+    return c.withColumn("writer_tenant", F.when(F.col("op") == "D", deleted).otherwise(F.col("tenant_id"))).drop("_prev")
 
 
 def tenant_metrics(projects: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
