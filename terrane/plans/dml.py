@@ -1,8 +1,8 @@
 """Ready-made write-path jobs: inserts, updates, deletes, constraints and cascades.
 
 Each job that changes a table writes the new version into a fresh folder
-under the shared checkpoint folder and returns what the contract of the job
-describes (the new rows, the new table or a removal report).
+under the shared checkpoint folder and returns what the job reports: the
+new rows, the new table or a list of removed rows.
 """
 
 from __future__ import annotations
