@@ -136,6 +136,18 @@ def sync_buckets(live: DataFrame, history: DataFrame, sessions: DataFrame) -> Da
     return user_data.select(*cols).unionByName(hist.select(*cols)).unionByName(scoped.select(*cols))
 
 
+# Masking helpers offered to ad-hoc SQL in governed sessions, as SQL functions.
+SQL_FUNCTIONS = (
+    "CREATE TEMPORARY FUNCTION mask_last4(s STRING) RETURNS STRING "
+    "RETURN CASE WHEN s IS NULL THEN NULL ELSE concat('***-**-', right(s, 4)) END",
+    "CREATE TEMPORARY FUNCTION mask_email(s STRING) RETURNS STRING "
+    "RETURN CASE WHEN s IS NULL THEN NULL WHEN instr(s, '@') = 0 THEN '******' "
+    "ELSE concat(left(substring_index(s, '@', 1), 2), '******@', substr(s, instr(s, '@') + 1)) END",
+    "CREATE TEMPORARY FUNCTION mask_partial(s STRING, head INT, pad STRING, tail INT) RETURNS STRING "
+    "RETURN CASE WHEN s IS NULL THEN NULL ELSE concat(left(s, head), pad, right(s, tail)) END",
+)
+
+
 def governed_views(
     tables: Mapping[str, DataFrame], ctx: Context, rules: Mapping[str, Mapping[str, masking.Rule]]
 ) -> dict[str, DataFrame]:
@@ -161,6 +173,8 @@ def governed_session(
     """
     session = spark.newSession()
     session.conf.set("spark.sql.runSQLOnFiles", "false")
+    for statement in SQL_FUNCTIONS:
+        session.sql(statement)
     tables = {name: load(session) for name, load in loaders.items()}
     for name, view in governed_views(tables, ctx, rules).items():
         view.createOrReplaceTempView(name)
@@ -214,3 +228,12 @@ def registry_listing(projects: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("created_at").desc(), F.col("id").asc())
     )
+
+
+def project_policy(policies: DataFrame, project_id: str) -> DataFrame:
+    """One project's tokenization policy: its column rules, by table and column."""
+    return (
+        policies.where(F.col("project_id") == F.lit(project_id))
+        .select("table_name", "column_name", "fpe_type", "created_at", "created_by")
+        .orderBy("table_name", "column_name", "created_at")
+    )

@@ -97,6 +97,15 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def traffic_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Total logged requests and failed (ERROR) requests over the whole log."""
+    from terrane.streaming.traffic import traffic_totals
+
+    return traffic_totals(read_table(spark, root, "query_log")).select(
+        F.col("total_requests").cast("bigint"), F.col("failed_requests").cast("bigint")
+    )
+
+
 def storage_estimate(spark: SparkSession, root: str) -> DataFrame:
     return reports.storage_estimate(read_table(spark, root, "projects"), TOTAL_STORAGE_BYTES)
 
@@ -296,3 +305,7 @@ WITH t AS (
 SELECT DISTINCT * FROM ({q.masked_users('app_users', masking.READ_MASK_SEED, None, 'tenant_id = (SELECT tenant_id FROM t)')})
 ORDER BY id, region_code LIMIT 100
 """
+
+TRAFFIC_SUMMARY_SQL = """
+SELECT count(*) AS total_requests, count(*) FILTER (WHERE event_type = 'ERROR') AS failed_requests FROM query_log
+"""

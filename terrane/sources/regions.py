@@ -107,3 +107,27 @@ def lake_scan(
     if partition_filter is not None:
         df = df.where(partition_filter)
     return df
+
+
+def federated_scan(spark: SparkSession, roots: Mapping[str, str], table: str, schema=None) -> dict[str, DataFrame]:
+    """One DataFrame per region, each read from that region's own storage root.
+
+    ``roots`` maps a region (US, EU, AF) to the folder holding its copy of
+    ``table`` as ``<root>/<table>.parquet``.
+    """
+    out = {}
+    for region, root in roots.items():
+        reader = spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        out[region] = reader.parquet(f"{root.rstrip('/')}/{table}.parquet")
+    return out
+
+
+def union_regions(frames: Iterable[DataFrame]) -> DataFrame:
+    """UNION ALL of regional frames by column name; duplicates are kept."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

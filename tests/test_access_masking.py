@@ -159,3 +159,20 @@ def test_anonymized_values_are_stable_and_in_range(spark, root):
     assert bad.count() == 0
     per_id = a.groupBy("id").agg(F.countDistinct("full_name", "email", "ssn", "national_id_number").alias("n"))
     assert per_id.where("n > 1").count() == 0
+
+
+def test_governed_session_offers_mask_functions(spark, root):
+    ctx = ajobs.tenant_context(spark, root, ajobs.EU_TENANT)
+    loaders = {"app_users": lambda s: s.read.parquet(f"{root}/app_users.parquet")}
+    session = access.governed_session(spark, loaders, ctx, {})
+    row = session.sql("SELECT mask_last4('123456789') a, mask_email('ab.cd@x.org') b, "
+                      "mask_partial('abcdef', 1, '**', 1) c, mask_email('noat') d").first()
+    assert tuple(row) == ("***-**-6789", "ab******@x.org", "a**f", "******")
+
+
+def test_regional_scan_and_union(spark, root):
+    from terrane.sources import regions
+
+    parts = regions.federated_scan(spark, {"US": root, "EU": root}, "projects")
+    both = regions.union_regions(parts.values())
+    assert both.count() == 2 * spark.read.parquet(f"{root}/projects.parquet").count()

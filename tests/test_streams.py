@@ -110,3 +110,10 @@ def test_live_totals_restart_keeps_counts(spark, odd_root, scratch):
     log = spark.read.parquet(f"{odd_root}/query_log.parquet")
     assert got.total_requests == log.count()
     assert got.failed_requests == log.where("event_type = 'ERROR'").count()
+
+
+def test_replica_live_view_is_newest_fifty(spark, root):
+    view = sjobs.replica_live_view(spark, root).collect()
+    state = history.replica_state(spark.read.parquet(f"{root}/user_changes.parquet"))
+    want = state.orderBy(F.col("valid_from").desc(), F.col("id").asc()).limit(50).collect()
+    assert [tuple(r) for r in view] == [tuple(r) for r in want]

@@ -172,3 +172,21 @@ def test_rotation_moves_to_next_version(spark, root):
     bad = out.where(F.col("key_version").isNotNull() & (F.col("key_version") != F.col("old_key_version") + 1))
     assert bad.count() == 0
     assert out.where(F.col("key_version").isNotNull() & F.col("old_key_readable_until").isNull()).count() == 0
+
+
+def test_card_tokens_against_python(spark, odd_root):
+    import json
+
+    want = {}
+    for r in spark.read.parquet(f"{odd_root}/query_log.parquet").select("id", "metadata").collect():
+        try:
+            obj = json.loads(r.metadata) if r.metadata else None
+        except ValueError:
+            obj = None
+        card = obj.get("credit_card") if isinstance(obj, dict) else None
+        if isinstance(card, str) and re.fullmatch(r"[0-9]{16}", card):
+            want[r.id] = card
+    got = tjobs.tokenize_cards(spark, odd_root)
+    back = got.withColumn("plain", ciphers.digits_token("card_token", tjobs.TEST_KEY, 16, decrypt=True)).collect()
+    assert {r.id: r.plain for r in back} == want
+    assert all(re.fullmatch(r"[0-9]{16}", r.card_token) and r.card_token != r.plain for r in back)
