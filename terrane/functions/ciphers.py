@@ -18,7 +18,7 @@ from a key table, so that it never appears as a literal in a plan).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIGITS = "0123456789"
@@ -173,3 +173,44 @@ def decrypt_text(col, key) -> Column:
     """Text from ``encrypt_text`` bytes; NULL for a wrong key or altered bytes."""
     data = F.col(col) if isinstance(col, str) else col
     return F.try_aes_decrypt(data, _key(key), F.lit("GCM")).cast("string")
+
+
+def with_ff1_digits(df: DataFrame, col: str, key, width: int, out: str, decrypt: bool = False) -> DataFrame:
+    """Adds ``out``: FF1 radix-10 of ``col`` when it is exactly ``width`` ASCII digits, else NULL.
+
+    The same cipher as ``digits_token``, with the ten rounds unrolled into ten
+    projections because the width, and so every round parameter, is fixed:
+    each round names its two halves, so nothing is recomputed and the whole
+    chain runs in generated code.
+    """
+    if not 6 <= width <= max_length(10):
+        raise ValueError(f"digit width must be between 6 and {max_length(10)}")
+    k = _key(key)
+    u, v = width // 2, width - width // 2
+    b = _b_bytes(10, v)
+    prefix = bytes([1, 2, 1, 0, 0, 10, 10, u % 256]) + width.to_bytes(4, "big") + bytes(4) + bytes((-b - 1) % 16)
+    src = F.col(col)
+    valid = src.rlike(f"^[0-9]{{{width}}}$")
+    a_col, b_col = f"_{out}_a", f"_{out}_b"
+    step = df.withColumns({
+        a_col: F.when(valid, F.substring(src, 1, u).cast("bigint")),
+        b_col: F.when(valid, F.substring(src, u + 1, v).cast("bigint")),
+    })
+    rounds = range(ROUNDS - 1, -1, -1) if decrypt else range(ROUNDS)
+    for i in rounds:
+        m, other = (u, v) if i % 2 == 0 else (v, u)
+        modulus = F.lit(10 ** m).cast("bigint")
+        a, b_half = F.col(a_col), F.col(b_col)
+        half = a if decrypt else b_half
+        block = F.concat(F.lit(bytearray(prefix + bytes([i]))), F.unhex(F.lpad(F.hex(half), 2 * b, "0")))
+        y = _round_y(block, k, modulus)
+        # The half that moves over is written as pmod(x, 10^len) (it is already
+        # below that) rather than as a bare rename: renames would let the
+        # optimizer infer alias constraints that multiply with every round.
+        if decrypt:
+            new = {a_col: F.pmod(b_half - y, modulus), b_col: F.pmod(a, F.lit(10 ** other).cast("bigint"))}
+        else:
+            new = {a_col: F.pmod(b_half, F.lit(10 ** other).cast("bigint")), b_col: F.pmod(a + y, modulus)}
+        step = step.withColumns(new)
+    token = F.concat(F.lpad(F.col(a_col).cast("string"), u, "0"), F.lpad(F.col(b_col).cast("string"), v, "0"))
+    return step.withColumn(out, token).drop(a_col, b_col)

@@ -26,13 +26,18 @@ DEFAULT_RETENTION_DAYS = 30
 
 
 def tokenize_digits(df: DataFrame, col: str, key, width: int, out: str) -> DataFrame:
-    """Adds ``out``: the FF1 token of ``col`` when it is exactly ``width`` digits, else NULL."""
-    return df.withColumn(out, ciphers.digits_token(F.col(col), key, width))
+    """Adds ``out``: the FF1 token of ``col`` when it is exactly ``width`` digits, else NULL.
+
+    Runs the rounds as projections in generated code.  Plans that then feed
+    the token into distinct aggregates are better served by the single
+    expression ``ciphers.digits_token``, which the optimizer rewrites freely.
+    """
+    return ciphers.with_ff1_digits(df, col, key, width, out)
 
 
 def detokenize_digits(df: DataFrame, col: str, key, width: int, out: str) -> DataFrame:
     """Adds ``out``: the digits whose token is ``col``."""
-    return df.withColumn(out, ciphers.digits_token(F.col(col), key, width, decrypt=True))
+    return ciphers.with_ff1_digits(df, col, key, width, out, decrypt=True)
 
 
 def shared_tokens(df: DataFrame, token_col: str, holder_cols: Sequence[str] = ("id", "tenant_id")) -> DataFrame:

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrane.functions import addresses
+from terrane.functions import addresses, ciphers
 from terrane.operators import tokens
 from terrane.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def detokenize_digits(spark: SparkSession, root: str) -> DataFrame:
 def shared_ssn_tokens(spark: SparkSession, root: str) -> DataFrame:
     """SSN tokens held by two or more users, counted on tokens only."""
     users = read_table(spark, root, "app_users").select("id", "tenant_id", "ssn")
-    tok = tokens.tokenize_digits(users, "ssn", TEST_KEY, SSN_WIDTH, "ssn_token").drop("ssn")
+    tok = users.select("id", "tenant_id", ciphers.digits_token(F.col("ssn"), TEST_KEY, SSN_WIDTH).alias("ssn_token"))
     return tokens.shared_tokens(tok, "ssn_token")
 
 
@@ -66,7 +66,7 @@ def tokenize_cards(spark: SparkSession, root: str) -> DataFrame:
     log = read_table(spark, root, "query_log").select("id", "metadata").dropDuplicates(["id"])
     cards = log.select("id", tokens.json_string_member(F.col("metadata"), "credit_card").alias("card"))
     cards = cards.where(F.col("card").rlike(f"^[0-9]{{{CARD_WIDTH}}}$"))
-    return tokens.tokenize_digits(cards, "card", TEST_KEY, CARD_WIDTH, "card_token").select("id", "card_token")
+    return cards.select("id", ciphers.digits_token(F.col("card"), TEST_KEY, CARD_WIDTH).alias("card_token"))
 
 
 def permute_ids(spark: SparkSession, root: str) -> DataFrame:

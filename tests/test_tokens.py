@@ -190,3 +190,13 @@ def test_card_tokens_against_python(spark, odd_root):
     back = got.withColumn("plain", ciphers.digits_token("card_token", tjobs.TEST_KEY, 16, decrypt=True)).collect()
     assert {r.id: r.plain for r in back} == want
     assert all(re.fullmatch(r"[0-9]{16}", r.card_token) and r.card_token != r.plain for r in back)
+
+
+def test_unrolled_ff1_matches_fold(spark):
+    df = spark.createDataFrame([("0123456789",), ("9999999999",), ("12345",), (None,), ("01234567a9",)], "x string")
+    unrolled = ciphers.with_ff1_digits(df, "x", NIST_KEY_256, 10, "t")
+    both = unrolled.withColumn("f", ciphers.digits_token("x", NIST_KEY_256, 10)).collect()
+    assert all(r.t == r.f for r in both)
+    assert [r.t for r in both if r.x == "0123456789"] == ["6657667009"]
+    back = ciphers.with_ff1_digits(unrolled, "t", NIST_KEY_256, 10, "b", decrypt=True).collect()
+    assert all(r.b == (r.x if r.t else None) for r in back)
