@@ -3,17 +3,21 @@
 Bit k of the pseudonym is bit k of the address XOR a keyed function of the
 address's first k bits.  Two addresses sharing their first j bits therefore
 give pseudonyms sharing exactly their first j bits, and the mapping is
-undone bit by bit from the top.  The keyed function of a prefix is the
-leading bit of AES_K1(block), where the block is the prefix followed by a 1
-bit and zeros; the result is then whitened with the constant AES_K2(0), which
-also preserves shared prefixes.  The 32-byte key holds the two AES-128 keys.  Addresses are handled as 128 bits (two signed 64-bit halves);
+undone bit by bit from the top.  Bits are taken in chunks of seven: one
+AES_K1 call on the prefix before a chunk (the prefix, a 1 bit, then zeros)
+gives 128 bits, and the keyed bit for offset i of the chunk is output bit
+2^i - 1 + v, where v is the value of the i address bits before it in the
+chunk.  Each keyed bit thus depends on every address bit above its position
+and on nothing else.  The result is whitened with the constant AES_K2(0),
+which also preserves shared prefixes.  The 32-byte key holds the two AES-128
+keys.  Addresses are handled as 128 bits (two signed 64-bit halves);
 IPv4 uses the IPv4-mapped form and only its last 32 bits change, so IPv4
 maps to IPv4.
 
-Encrypting a table explodes (address, bit position) rows so that the AES
-calls run in generated code and gathers the flip bits with ``bit_or``;
-decryption folds the recovered bits with ``aggregate``, since each bit needs
-the bits above it.  Both use 64-bit arithmetic only.
+Encrypting a table explodes (address, chunk) rows so that the AES calls run
+in generated code and gathers the flip bits with ``bit_or``; decryption
+folds the recovered bits chunk by chunk with ``aggregate``, since each bit
+needs the bits above it.  Both use 64-bit arithmetic only.
 """
 
 from __future__ import annotations
@@ -111,30 +115,128 @@ def _first_bit(family: Column) -> Column:
     return F.when(family == "4", F.lit(96)).otherwise(F.lit(0))
 
 
+# Bits covered by one AES call: its 128 output bits hold a table with one entry for
+# every (offset, earlier in-chunk bits) pair of a 7-bit chunk (1 + 2 + ... + 64 = 127).
+CHUNK = 7
+
+
+def _bits_at(hi: Column, lo: Column, start: Column, n: int) -> Column:
+    """The ``n`` address bits from position ``start`` (from the top) as an integer."""
+    if n == 0:
+        return F.lit(0).cast("bigint")
+    mask = F.lit((1 << n) - 1).cast("bigint")
+    end = start + n
+    in_hi = _shru(hi, 64 - end)
+    in_lo = _shru(lo, 128 - end)
+    across = _shl(hi, end - 64).bitwiseOR(_shru(lo, 128 - end))
+    return F.when(end <= 64, in_hi).when(start >= 64, in_lo).otherwise(across).bitwiseAND(mask)
+
+
+def _table_bit(r_hi: Column, r_lo: Column, index: Column) -> Column:
+    """Bit ``index`` (from the top, 0-127) of the AES output halves, as 0 or 1."""
+    return F.when(index < 64, _shru(r_hi, 63 - index)).otherwise(_shru(r_lo, 127 - index)).bitwiseAND(
+        F.lit(1).cast("bigint"))
+
+
+def _aes_halves(block: Column, k1: Column) -> Column:
+    out = F.aes_encrypt(block, k1, F.lit("ECB"), F.lit("PKCS"))
+    return F.struct(
+        F.conv(F.hex(F.substring(out, 1, 8)), 16, -10).cast("bigint").alias("hi"),
+        F.conv(F.hex(F.substring(out, 9, 8)), 16, -10).cast("bigint").alias("lo"),
+    )
+
+
+def _chunk_flips(hi: Column, lo: Column, s: Column, r: Column) -> tuple[Column, Column]:
+    """Flip masks of the chunk starting at ``s``, given the plaintext halves and its AES output."""
+    zero = F.lit(0).cast("bigint")
+    fhi, flo = zero, zero
+    for i in range(CHUNK):
+        p = s + i
+        f = _table_bit(r["hi"], r["lo"], F.lit((1 << i) - 1) + _bits_at(hi, lo, s, i))
+        put_hi, put_lo = _place(f, p)
+        keep = p < BITS
+        fhi = fhi.bitwiseOR(F.when(keep, put_hi).otherwise(zero))
+        flo = flo.bitwiseOR(F.when(keep, put_lo).otherwise(zero))
+    return fhi, flo
+
+
+def _window(hi: Column, lo: Column, s: Column) -> Column:
+    """The 64 address bits starting at position ``s`` (from the top), left-aligned."""
+    mid = _shl(hi, s).bitwiseOR(_shru(lo, 64 - s))
+    return F.when(s == 0, hi).when(s < 64, mid).otherwise(_shl(lo, s - 64))
+
+
+def _place_chunk(c: Column, s: Column) -> tuple[Column, Column]:
+    """A 7-bit value whose top bit sits at position ``s``, as (high, low) halves;
+    bits past position 127 are dropped."""
+    zero = F.lit(0).cast("bigint")
+    t = s - 64
+    hi = F.when(s + CHUNK <= 64, _shl(c, 64 - CHUNK - s)).when(s < 64, _shru(c, s + CHUNK - 64)).otherwise(zero)
+    lo = (
+        F.when(s + CHUNK <= 64, zero)
+        .when(s < 64, _shl(c, 128 - CHUNK - s))
+        .when(t + CHUNK <= 64, _shl(c, 64 - CHUNK - t))
+        .otherwise(_shru(c, t + CHUNK - 64))
+    )
+    return hi, lo
+
+
 def encrypt_rows(df: DataFrame, family: str, hex_col: str, key, out: str) -> DataFrame:
     """Adds ``out``: the pseudonym (32 hex digits) of each row's address.
 
-    Every (address, bit position) pair becomes a row, so the AES calls run in
-    generated code, one per bit; the flip bits are then gathered per address
-    with ``bit_or``.  Expects one row per address (deduplicate first).
+    Every (address, 7-bit chunk) pair becomes a row with one AES call; each
+    chunk's flip bits come from table lookups on a 64-bit window of the
+    address, and are gathered per address with ``bit_or``.  Expects one row
+    per address (deduplicate first); rows without an address keep a NULL.
     """
     k1, k2 = _keys(key)
+    keep = [c for c in df.columns]
     hi, lo = halves(F.col(hex_col))
     base = df.withColumns({"_hi": hi, "_lo": lo, "_start": _first_bit(F.col(family))})
-    bits = base.where(F.col(hex_col).isNotNull()).select(
-        F.col(hex_col).alias("_h"), "_hi", "_lo", F.explode(F.sequence(F.col("_start"), F.lit(BITS - 1))).alias("_k")
-    )
-    flips = bits.withColumn("_f", _flip(F.col("_hi"), F.col("_lo"), F.col("_k"), k1))
-    put_hi, put_lo = _place(F.col("_f"), F.col("_k"))
-    gathered = flips.groupBy("_h").agg(F.bit_or(put_hi).alias("_fhi"), F.bit_or(put_lo).alias("_flo"))
-    joined = base.join(gathered, base[hex_col] == gathered["_h"], "left")
+    steps = F.floor((F.lit(BITS - 1) - F.col("_start")) / CHUNK).cast("int")
+    chunks = base.withColumn("_j", F.explode_outer(F.when(F.col(hex_col).isNotNull(), F.sequence(F.lit(0), steps))))
+    chunks = chunks.withColumn("_s", F.col("_start") + F.col("_j") * CHUNK)
+    aes = F.aes_encrypt(_prefix_block(F.col("_hi"), F.col("_lo"), F.col("_s")), k1, F.lit("ECB"), F.lit("PKCS"))
+    chunks = chunks.withColumn("_r", aes).withColumns({
+        "_rhi": F.conv(F.hex(F.substring("_r", 1, 8)), 16, -10).cast("bigint"),
+        "_rlo": F.conv(F.hex(F.substring("_r", 9, 8)), 16, -10).cast("bigint"),
+        "_w": _window(F.col("_hi"), F.col("_lo"), F.col("_s")),
+    })
+    c = F.lit(0).cast("bigint")
+    for i in range(CHUNK):
+        seen = F.lit(0).cast("bigint") if i == 0 else _shru(F.col("_w"), F.lit(64 - i))
+        f = _table_bit(F.col("_rhi"), F.col("_rlo"), F.lit((1 << i) - 1) + seen)
+        c = c.bitwiseOR(_shl(f, F.lit(CHUNK - 1 - i)))
+    chunks = chunks.withColumn("_c", c)
+    put_hi, put_lo = _place_chunk(F.col("_c"), F.col("_s"))
+    gathered = chunks.groupBy(*keep, "_hi", "_lo").agg(F.bit_or(put_hi).alias("_fhi"), F.bit_or(put_lo).alias("_flo"))
     mask_hi, mask_lo = _mask(k2, F.col(family))
     pseudo = to_hex32(
         F.col("_hi").bitwiseXOR(F.col("_fhi")).bitwiseXOR(mask_hi),
         F.col("_lo").bitwiseXOR(F.col("_flo")).bitwiseXOR(mask_lo),
     )
-    return joined.withColumn(out, F.when(F.col(hex_col).isNotNull(), pseudo)).drop(
-        "_hi", "_lo", "_start", "_h", "_fhi", "_flo")
+    return gathered.withColumn(out, F.when(F.col(hex_col).isNotNull(), pseudo)).select(*keep, out)
+
+
+def _decoder(hi: Column, lo: Column, s: Column, r: Column, i: int):
+    """A one-argument function decoding bit ``s + i`` into the recovered halves."""
+
+    def decode(st):
+        p = s + i
+        f = _table_bit(r["hi"], r["lo"], F.lit((1 << i) - 1) + _bits_at(st["hi"], st["lo"], s, i))
+        plain = _bit_at(hi, lo, p).bitwiseXOR(f)
+        put_hi, put_lo = _place(plain, p)
+        keep = p < BITS
+        return F.struct(
+            F.when(keep, st["hi"].bitwiseOR(put_hi)).otherwise(st["hi"]).alias("hi"),
+            F.when(keep, st["lo"].bitwiseOR(put_lo)).otherwise(st["lo"]).alias("lo"),
+        )
+
+    return decode
+
+
+def _chunk_starts(start: Column) -> Column:
+    return F.sequence(start, F.lit(BITS - 1), F.lit(CHUNK))
 
 
 def encrypt(family: Column, hex32: Column, key) -> Column:
@@ -146,11 +248,14 @@ def encrypt(family: Column, hex32: Column, key) -> Column:
         hi, lo = a["hi"], a["lo"]
         zero = F.lit(0).cast("bigint")
 
-        def step(acc, k):
-            put_hi, put_lo = _place(_flip(hi, lo, k, k1), k)
-            return F.struct(acc["hi"].bitwiseOR(put_hi).alias("hi"), acc["lo"].bitwiseOR(put_lo).alias("lo"))
+        def step(acc, s):
+            def with_r(r):
+                fhi, flo = _chunk_flips(hi, lo, s, r)
+                return F.struct(acc["hi"].bitwiseOR(fhi).alias("hi"), acc["lo"].bitwiseOR(flo).alias("lo"))
+
+            return let(_aes_halves(_prefix_block(hi, lo, s), k1), with_r)
 
-        flips = F.aggregate(F.sequence(a["start"], F.lit(BITS - 1)), F.struct(zero.alias("hi"), zero.alias("lo")), step)
+        flips = F.aggregate(_chunk_starts(a["start"]), F.struct(zero.alias("hi"), zero.alias("lo")), step)
         mask_hi, mask_lo = _mask(k2, a["family"])
         return to_hex32(hi.bitwiseXOR(flips["hi"]).bitwiseXOR(mask_hi), lo.bitwiseXOR(flips["lo"]).bitwiseXOR(mask_lo))
 
@@ -171,12 +276,16 @@ def decrypt(family: Column, hex32: Column, key) -> Column:
             F.when(start > 64, lo.bitwiseAND(_top(start - 64))).otherwise(F.lit(0).cast("bigint")).alias("lo"),
         )
 
-        def step(acc, k):
-            plain = _bit_at(hi, lo, k).bitwiseXOR(_flip(acc["hi"], acc["lo"], k, k1))
-            put_hi, put_lo = _place(plain, k)
-            return F.struct(acc["hi"].bitwiseOR(put_hi).alias("hi"), acc["lo"].bitwiseOR(put_lo).alias("lo"))
+        def step(acc, s):
+            def with_r(r):
+                state = acc
+                for i in range(CHUNK):
+                    state = let(state, _decoder(hi, lo, s, r, i))
+                return state
+
+            return let(_aes_halves(_prefix_block(acc["hi"], acc["lo"], s), k1), with_r)
 
-        out = F.aggregate(F.sequence(start, F.lit(BITS - 1)), init, step)
+        out = F.aggregate(_chunk_starts(start), init, step)
         return to_hex32(out["hi"], out["lo"])
 
     bound = F.struct(hi0.alias("hi"), lo0.alias("lo"), _first_bit(family).alias("start"), family.alias("family"))
