@@ -22,6 +22,7 @@ def test_stream_jobs_equal_batch(spark, scale, root, odd_root):
     assert_matches_sql(sjobs.maintain_replica(spark, folder), folder, sjobs.REPLICA_SQL)
     assert_matches_sql(sjobs.live_traffic(spark, folder), folder, sjobs.LIVE_TRAFFIC_SQL)
     assert_matches_sql(sjobs.enrich_audit_events(spark, folder), folder, sjobs.ENRICH_AUDIT_EVENTS_SQL)
+    assert_matches_sql(sjobs.masked_sync_stream(spark, folder), folder, sjobs.MASKED_SYNC_SQL)
 
 
 def _split_table(src, dest, parts, key):
