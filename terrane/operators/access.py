@@ -204,6 +204,24 @@ def residency_violations(users: DataFrame, projects: DataFrame) -> DataFrame:
     return joined.where(~allowed).select("id", "region_code", "tenant_id", "region_pin").distinct()
 
 
+def residency_summary(users: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per tenant with a project: stored rows, rows its pin allows, and rows it does not.
+
+    The same rule as ``residency_violations``; counts are partial aggregates
+    combined after the shuffle, so a large tenant costs no more than others.
+    """
+    from terrane.operators.reports import join_small
+
+    pins = projects.select("tenant_id", "region_pin")
+    joined = join_small(users.select("tenant_id", "region_code"), pins, "tenant_id")
+    allowed = (F.col("region_pin") == "Multi-Region") | F.col("region_pin").contains(F.col("region_code"))
+    return joined.groupBy("tenant_id", "region_pin").agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.count_if(allowed).alias("allowed_rows"),
+        F.count_if(~allowed).alias("violating_rows"),
+    )
+
+
 # Home region named by each residency pin; 'Multi-Region' lists the tenant under US only.
 PIN_REGIONS = {"US-East": "US", "EU-Central": "EU", "AF-South": "AF", "Multi-Region": "US"}
 

@@ -86,6 +86,11 @@ def residency_violations(spark: SparkSession, root: str) -> DataFrame:
     return access.residency_violations(read_table(spark, root, "app_users"), read_table(spark, root, "projects"))
 
 
+def residency_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant: stored user rows, and how many sit where its residency pin allows."""
+    return access.residency_summary(read_table(spark, root, "app_users"), read_table(spark, root, "projects"))
+
+
 def tenants_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Every tenant under each region its code or pin names."""
     return access.tenants_by_region(read_table(spark, root, "projects"))
@@ -164,3 +169,12 @@ REGISTRY_SQL = """
 SELECT id, tenant_id, company_name, region_pin, fpe_enabled, fpe_key_version, fpe_enabled_at, created_at
 FROM projects WHERE fpe_enabled ORDER BY created_at DESC, id
 """
+
+RESIDENCY_SUMMARY_SQL = """
+SELECT u.tenant_id, p.region_pin, count(*) AS stored_rows,
+       count(*) FILTER (WHERE p.region_pin = 'Multi-Region' OR contains(p.region_pin, u.region_code)) AS allowed_rows,
+       count(*) FILTER (WHERE NOT (p.region_pin = 'Multi-Region' OR contains(p.region_pin, u.region_code)))
+           AS violating_rows
+FROM app_users u JOIN projects p ON u.tenant_id = p.tenant_id
+GROUP BY u.tenant_id, p.region_pin
+"""

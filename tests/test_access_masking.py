@@ -17,6 +17,7 @@ CASES = [
     (ajobs.sync_buckets, ajobs.SYNC_BUCKETS_SQL),
     (ajobs.governed_sql, ajobs.GOVERNED_SQL_SQL),
     (ajobs.residency_violations, ajobs.RESIDENCY_SQL),
+    (ajobs.residency_summary, ajobs.RESIDENCY_SUMMARY_SQL),
     (ajobs.tenants_by_region, ajobs.TENANTS_BY_REGION_SQL),
     (ajobs.registry_listing, ajobs.REGISTRY_SQL),
     (mjobs.mask_table, mjobs.MASK_TABLE_SQL),
