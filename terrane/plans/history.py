@@ -74,6 +74,7 @@ def diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollback_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The changes that restore the rollback tenant's users to the rollback instant."""
     ctx = Context(tenant_id=access.tenant_of_company(read_table(spark, root, "projects"), ROLLBACK_TENANT))
     current = access.tenant_filter(read_table(spark, root, "app_users"), ctx).dropDuplicates(["id", "region_code"])
     target = history.snapshot(access.tenant_filter(live_and_history(spark, root), ctx), F.lit(ROLLBACK_TS))

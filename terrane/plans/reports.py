@@ -73,14 +73,17 @@ def region_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_sessions_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Active edge sync sessions per region."""
     return reports.active_sessions_by_region(read_table(spark, root, "sync_sessions"))
 
 
 def latest_sync_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+    """Each tenant's latest sync, furthest flushed position and age label."""
     return reports.latest_sync_by_tenant(read_table(spark, root, "sync_sessions"), F.lit(DASHBOARD_NOW))
 
 
 def tenant_sync_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Each tenant's sync lag behind the change-log head, with an alert level."""
     return reports.tenant_sync_lag(read_table(spark, root, "sync_sessions"), LOG_HEAD)
 
 
@@ -107,6 +110,7 @@ def traffic_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def storage_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """The total storage split evenly across tenants, in human-readable units."""
     return reports.storage_estimate(read_table(spark, root, "projects"), TOTAL_STORAGE_BYTES)
 
 
