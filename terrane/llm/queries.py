@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrane.llm.mixing import mix_plan
 from terrane.llm.near_duplicates import duplicate_groups
 from terrane.llm.tables import table
 
@@ -11,3 +12,9 @@ from terrane.llm.tables import table
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether the document is the one to keep."""
     return duplicate_groups(table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of 150% of all words takes, with sources weighing 5, 2 and 1 in turn."""
+    plan = mix_plan(table(spark, folder, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
