@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrane.llm.mixing import mix_plan
 from terrane.llm.near_duplicates import duplicate_groups
+from terrane.llm.packing import packed_pieces
 from terrane.llm.tables import table
 
 
@@ -18,3 +19,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of 150% of all words takes, with sources weighing 5, 2 and 1 in turn."""
     plan = mix_plan(table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, tokenized and packed into sequences of 2048 tokens."""
+    return packed_pieces(table(spark, folder, "documents"))
