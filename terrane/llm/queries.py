@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from terrane.llm.mixing import mix_plan
 from terrane.llm.near_duplicates import duplicate_groups
 from terrane.llm.packing import packed_pieces
+from terrane.llm.rule_ledger import failed, rule_ledger
 from terrane.llm.tables import table
 
 
@@ -24,3 +25,12 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, tokenized and packed into sequences of 2048 tokens."""
     return packed_pieces(table(spark, folder, "documents"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements of every document, and whether it passes the basic and the strict quality policy."""
+    ledger = rule_ledger(table(spark, folder, "documents"))
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed("base").alias("base_failed"), (~failed("base") & ~failed("strict")).alias("kept"), "failures",
+    )
