@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from terrane.llm.boosted_quality import KEEP_SCORE, quality_scores, train_quality
+from terrane.llm.language_spans import document_languages, train_languages
 from terrane.llm.mixing import mix_plan
 from terrane.llm.near_duplicates import duplicate_groups
 from terrane.llm.packing import packed_pieces
@@ -34,3 +36,27 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed("base").alias("base_failed"), (~failed("base") & ~failed("strict")).alias("kept"), "failures",
     )
+
+
+def _remainder(parts: int) -> Column:
+    """A fixed part number for each document, so that some documents are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of three quarters of them."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    forest = train_quality(docs, labels.where(_remainder(4) != 2))
+    return quality_scores(docs.select("doc_id", "text"), forest).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= KEEP_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = table(spark, folder, "documents")
+    model = train_languages(docs.where(_remainder(3) != 1))
+    return document_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "language.lang_pred", "language.score"
+    )
