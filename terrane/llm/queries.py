@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from terrane.llm.boosted_quality import KEEP_SCORE, quality_scores, train_quality
 from terrane.llm.language_spans import document_languages, train_languages
+from terrane.llm.main_text import page_texts
 from terrane.llm.mixing import mix_plan
 from terrane.llm.near_duplicates import duplicate_groups
 from terrane.llm.packing import packed_pieces
@@ -60,3 +61,10 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     return document_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", (_remainder(3) == 1).alias("held_out"), "language.lang_pred", "language.score"
     )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_texts(table(spark, folder, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars")
+    )
