@@ -12,6 +12,7 @@ from terrane.llm.near_duplicates import duplicate_groups
 from terrane.llm.packing import packed_pieces
 from terrane.llm.rule_ledger import failed, rule_ledger
 from terrane.llm.tables import table
+from terrane.llm.warc import archive_pages, normalise_archives, read_archives
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +69,11 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return page_texts(table(spark, folder, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page after a round trip through web archives, with equal pages stored once."""
+    streams, place = archive_pages(table(spark, folder, "pages"))
+    return read_archives(*normalise_archives(streams, place)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
