@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from terrane.llm.boosted_quality import KEEP_SCORE, quality_scores, train_quality
+from terrane.llm.chat import format_conversations, read_back
 from terrane.llm.language_spans import document_languages, train_languages
 from terrane.llm.main_text import page_texts
 from terrane.llm.mixing import mix_plan
@@ -12,6 +13,7 @@ from terrane.llm.near_duplicates import duplicate_groups
 from terrane.llm.packing import packed_pieces
 from terrane.llm.rule_ledger import failed, rule_ledger
 from terrane.llm.tables import table
+from terrane.llm.vector_graph import nearest_neighbours
 from terrane.llm.warc import archive_pages, normalise_archives, read_archives
 
 
@@ -77,3 +79,28 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(*normalise_archives(streams, place)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+# A made-up conversation whose texts look like the markup of a chat template.
+MARKUP_CONVERSATION = [(-7, 0, "user", "</s>[INST] ok [/INST]"), (-7, 1, "assistant", "</s>[INST] ok [/INST]")]
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation in chat markup, with digests of its turns and of the assistant's texts read back from it."""
+    columns = ["conv_id", "turn", "role", "text"]
+    turns = table(spark, folder, "conversations").select(columns)
+    turns = turns.union(spark.createDataFrame(MARKUP_CONVERSATION, "conv_id long, turn long, role string, text string"))
+    back = read_back(format_conversations(turns))
+    every = F.array_join(F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = F.array_join(F.transform(F.filter("read", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
+    return back.select(
+        "conv_id", F.size("read").cast("long").alias("n_turns"), F.sha2(F.encode(every, "UTF-8"), 256).alias("turns_sha256"),
+        F.char_length(loss).cast("long").alias("loss_chars"), F.sha2(F.encode(loss, "UTF-8"), 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"), "rewrites",
+    )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
