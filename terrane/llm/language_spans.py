@@ -200,7 +200,8 @@ def document_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             if words > HELD_WORDS:
                 rows += _labelled(held, model)
                 held, words = [], 0
-        rows += _labelled(held, model)
+        if held:
+            rows += _labelled(held, model)
         rows = rows or [(UNKNOWN, 0.0, [])] * len(texts)
         return pd.DataFrame(rows, columns=["lang_pred", "score", "spans"])
 
