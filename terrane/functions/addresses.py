@@ -18,8 +18,8 @@ PRIVATE_PREFIXES = ("10.", "192.168.")
 V4_MAPPED_PREFIX = "0" * 20 + "ffff"
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
-HEX_GROUP_PATTERN = r"^[0-9a-f]{1,4}$"
+IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
+HEX_GROUP_PATTERN = r"^[0-9a-f]{1,4}\z"
 
 
 def _c(col) -> Column:
@@ -28,7 +28,7 @@ def _c(col) -> Column:
 
 def first_forwarded(col) -> Column:
     """The first comma-separated element of a forwarded-for header, trimmed."""
-    return F.trim(F.element_at(F.split(_c(col), ",", 2), 1))
+    return F.regexp_replace(F.element_at(F.split(_c(col), ",", 2), 1), r"^\s+|\s+$", "")
 
 
 def ipv4_number(col) -> Column:
@@ -104,22 +104,6 @@ def with_address(df: DataFrame, client: str, out: str = "addr") -> DataFrame:
     return step.drop(*[c for c in step.columns if c.startswith(t + "_")])
 
 
-def hex_to_bits(hex32: Column) -> Column:
-    """32 hex digits as a 128-character '0'/'1' string."""
-    return F.concat(
-        F.lpad(F.conv(F.substring(hex32, 1, 16), 16, 2), 64, "0"),
-        F.lpad(F.conv(F.substring(hex32, 17, 16), 16, 2), 64, "0"),
-    )
-
-
-def bits_to_hex(bits128: Column) -> Column:
-    """A 128-character '0'/'1' string as 32 lower-case hex digits."""
-    return F.concat(
-        F.lpad(F.lower(F.conv(F.substring(bits128, 1, 64), 2, 16)), 16, "0"),
-        F.lpad(F.lower(F.conv(F.substring(bits128, 65, 64), 2, 16)), 16, "0"),
-    )
-
-
 def format_address(family: Column, hex32: Column) -> Column:
     """Canonical text of an address: dotted quad for IPv4, compressed IPv6
     otherwise, with IPv4-mapped IPv6 written as '::ffff:a.b.c.d'."""

@@ -112,7 +112,7 @@ def _ff1(text: Column, k: Column, alphabet: str, decrypt: bool) -> Column:
     if alphabet not in (DIGITS, ALPHANUMERIC):
         raise ValueError("FF1 is offered over digits or over digits and ASCII letters")
     charset = "0-9" if alphabet == DIGITS else "0-9A-Za-z"
-    valid = text.rlike(f"^[{charset}]{{2,{max_length(radix)}}}$")
+    valid = text.rlike(f"^[{charset}]{{2,{max_length(radix)}}}\\z")
     powers = _per_half(radix, lambda m: radix ** m)
     b_of_v = _per_half(radix, lambda m: _b_bytes(radix, m))
     b = F.element_at(b_of_v, v + 1)
@@ -160,7 +160,7 @@ def digits_token(col, key, width: int, decrypt: bool = False) -> Column:
     source = F.col(col) if isinstance(col, str) else col
     if not 6 <= width <= max_length(10):
         raise ValueError(f"digit width must be between 6 and {max_length(10)}")
-    return let(source, lambda text: F.when(text.rlike(f"^[0-9]{{{width}}}$"), _ff1(text, _key(key), DIGITS, decrypt)))
+    return let(source, lambda text: F.when(text.rlike(f"^[0-9]{{{width}}}\\z"), _ff1(text, _key(key), DIGITS, decrypt)))
 
 
 def encrypt_text(col, key) -> Column:
@@ -190,7 +190,7 @@ def with_ff1_digits(df: DataFrame, col: str, key, width: int, out: str, decrypt:
     b = _b_bytes(10, v)
     prefix = bytes([1, 2, 1, 0, 0, 10, 10, u % 256]) + width.to_bytes(4, "big") + bytes(4) + bytes((-b - 1) % 16)
     src = F.col(col)
-    valid = src.rlike(f"^[0-9]{{{width}}}$")
+    valid = src.rlike(f"^[0-9]{{{width}}}\\z")
     a_col, b_col = f"_{out}_a", f"_{out}_b"
     step = df.withColumns({
         a_col: F.when(valid, F.substring(src, 1, u).cast("bigint")),

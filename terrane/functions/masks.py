@@ -113,4 +113,6 @@ def json_keys(col, keys: Sequence[str], replacement: str = MASKED_TEXT) -> Colum
         parsed,
         lambda k, v: F.when(k.isin(*keys), F.parse_json(F.lit(f'"{replacement}"'))).otherwise(v),
     )
-    return F.when(parsed.isNull(), c).otherwise(F.to_json(replaced))
+    # Alone the parser accepts text after the object; inside brackets it must be the only element.
+    whole = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<variant>")) == 1
+    return F.when(parsed.isNull() | ~F.coalesce(whole, F.lit(False)), c).otherwise(F.to_json(replaced))

@@ -7,6 +7,7 @@ its own, so user text can only ever see those views.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -188,8 +189,17 @@ def governed_sql(
     ctx: Context,
     rules: Mapping[str, Mapping[str, masking.Rule]],
 ) -> DataFrame:
-    """Run ad-hoc SQL ``text`` over the tenant's filtered, masked views only."""
-    return governed_session(spark, loaders, ctx, rules).sql(text)
+    """Run one ad-hoc query over the tenant's filtered, masked views only.
+
+    As a subquery the text can be nothing but a query.  Catalog tables and
+    global temporary views, which all sessions share, appear in its analyzed
+    plan under a qualified name and are refused, in nested queries too.
+    """
+    query = governed_session(spark, loaders, ctx, rules).sql(f"SELECT * FROM (\n{text.strip().rstrip(';')}\n)")
+    shared = re.findall(r"SubqueryAlias (\S+\.\S+)", query._jdf.queryExecution().analyzed().toString())
+    if shared:
+        raise PermissionError(f"the query reads tables outside the governed views: {', '.join(sorted(set(shared)))}")
+    return query
 
 
 def residency_violations(users: DataFrame, projects: DataFrame) -> DataFrame:
@@ -210,10 +220,9 @@ def residency_summary(users: DataFrame, projects: DataFrame) -> DataFrame:
     The same rule as ``residency_violations``; counts are partial aggregates
     combined after the shuffle, so a large tenant costs no more than others.
     """
-    from terrane.operators.reports import join_small
 
     pins = projects.select("tenant_id", "region_pin")
-    joined = join_small(users.select("tenant_id", "region_code"), pins, "tenant_id")
+    joined = users.select("tenant_id", "region_code").join(pins, "tenant_id")
     allowed = (F.col("region_pin") == "Multi-Region") | F.col("region_pin").contains(F.col("region_code"))
     return joined.groupBy("tenant_id", "region_pin").agg(
         F.count(F.lit(1)).alias("stored_rows"),

@@ -10,12 +10,11 @@ table is broadcast only behind a row-count check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrane.functions import addresses
 from terrane.operators import sequences
-from terrane.operators.reports import join_small
 
 BUCKET_BITS = 16
 
@@ -68,29 +67,31 @@ def classify_region(ranges: DataFrame) -> DataFrame:
     return ranges.select("ip_start", "ip_end", "org", rc.alias("region_code"), storage_of(rc).alias("storage_region"))
 
 
-def range_buckets(ranges: DataFrame, bits: int = BUCKET_BITS) -> DataFrame:
-    """One row per address bucket: every range overlapping it, narrowest first.
+def disjoint_ranges(ranges: DataFrame, bits: int = BUCKET_BITS) -> DataFrame:
+    """The ranges cut into pieces of which an address matches at most one.
 
-    Ties in width go to the larger start.  The array holds all overlapping
-    ranges, so the lookup stays exact however ranges nest.
+    Each range is split at the address buckets it spans, each bucket at the
+    starts and ends of its ranges, and every piece goes to the narrowest range
+    over it (the larger start on a tie).  Columns: bucket, first, last, range.
     """
     r = ranges.where(F.col("ip_start").isNotNull() & F.col("ip_end").isNotNull() & (F.col("ip_start") <= F.col("ip_end")))
-    buckets = F.sequence(F.shiftright("ip_start", bits), F.shiftright("ip_end", bits))
-    exploded = r.select(F.explode(buckets).alias("bucket"), "ip_start", "ip_end", "asn", "org", "timezone")
-    entry = F.struct(
-        (F.col("ip_end") - F.col("ip_start")).alias("width"), (-F.col("ip_start")).alias("neg_start"),
-        "ip_start", "ip_end", "asn", "org", "timezone",
-    )
-    return exploded.groupBy("bucket").agg(F.array_sort(F.collect_list(entry)).alias("ranges"))
-
-
-def lookup_ranges(df: DataFrame, number_col: str, buckets: DataFrame, bits: int = BUCKET_BITS) -> DataFrame:
+    spanned = F.sequence(F.shiftright("ip_start", bits), F.shiftright("ip_end", bits))
+    parts = r.select(F.explode(spanned).alias("bucket"), F.struct("ip_start", "ip_end", "asn", "org", "timezone").alias("range"))
+    start, end = F.shiftleft("bucket", bits), F.shiftleft(F.col("bucket") + 1, bits)
+    points = parts.select("bucket", F.explode(F.array(
+        F.greatest(F.col("range.ip_start"), start), F.least(F.col("range.ip_end") + 1, end))).alias("first")).distinct()
+    pieces = points.withColumn("last", F.lead("first").over(Window.partitionBy("bucket").orderBy("first")) - 1)
+    over = pieces.where("last is not null").join(parts, "bucket").where("first between range.ip_start and range.ip_end")
+    narrow = F.struct(F.col("range.ip_end") - F.col("range.ip_start"), -F.col("range.ip_start"), F.to_json("range"))
+    return over.groupBy("bucket", "first", "last").agg(F.min_by("range", narrow).alias("range"))
+
+
+def lookup_ranges(df: DataFrame, number_col: str, pieces: DataFrame, bits: int = BUCKET_BITS) -> DataFrame:
     """Adds ``range``: the narrowest range containing ``number_col`` (NULL when none)."""
-    keyed = df.withColumn("_bucket", F.shiftright(F.col(number_col), bits))
-    j = join_small(keyed, buckets.withColumnRenamed("bucket", "_bucket"), "_bucket", "left")
     a = F.col(number_col)
-    hit = F.element_at(F.filter(F.col("ranges"), lambda x: (x["ip_start"] <= a) & (a <= x["ip_end"])), 1)
-    return j.withColumn("range", F.when(F.size("ranges") > 0, hit)).drop("_bucket", "ranges")
+    found = pieces.select(*(F.col(c).alias(f"_{c}") for c in ("bucket", "first", "last")), "range")
+    inside = (F.shiftright(a, bits) == F.col("_bucket")) & a.between(F.col("_first"), F.col("_last"))
+    return df.join(found, inside, "left").drop("_bucket", "_first", "_last")
 
 
 def lookup_asn(df: DataFrame, client_col: str, ranges: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def lookup_asn(df: DataFrame, client_col: str, ranges: DataFrame) -> DataFrame:
     unparsable text give 0, 'Unknown' and matched false.
     """
     with_num = df.withColumn("_ip", addresses.ipv4_number(F.col(client_col)))
-    found = lookup_ranges(with_num, "_ip", range_buckets(ranges))
+    found = lookup_ranges(with_num, "_ip", disjoint_ranges(ranges))
     matched = F.col("range").isNotNull()
     return found.withColumns({
         "asn": F.when(matched, F.coalesce(F.col("range.asn"), F.lit(0))).otherwise(F.lit(0)).cast("bigint"),
@@ -137,7 +138,7 @@ def assign_home_region(logins: DataFrame, ranges: DataFrame, client_ip_col: str
 def geofence_violations(logins: DataFrame, projects: DataFrame, ranges: DataFrame) -> DataFrame:
     """Logins whose access region differs from the tenant's home region."""
     homes = projects.select("tenant_id", F.col("region_code").alias("home_region"))
-    known = join_small(logins.drop("region_code"), homes, "tenant_id")
+    known = logins.drop("region_code").join(homes, "tenant_id")
     placed = assign_home_region(known, ranges).withColumnRenamed("region_code", "access_region")
     return placed.where(F.col("access_region") != F.col("home_region")).select(
         "id", "tenant_id", "occurred_at", "access_region", "home_region"

@@ -1,8 +1,7 @@
 """Reports and dashboards: tenant overviews, traffic, sync health and metrics.
 
 Aggregates run before joins (partial aggregation absorbs hot tenants), and
-dimension tables are joined through ``join_small``, which broadcasts them
-only behind a row-count check.
+adaptive execution broadcasts a dimension table where its measured size allows.
 """
 
 from __future__ import annotations
@@ -12,19 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast without a shuffle; larger ones use a hash join.
-BROADCAST_MAX_ROWS = 2_000_000
 # Lag thresholds of the sync alerts, in bytes (100 MiB and 500 MiB).
 LAG_OK_BYTES = 100 * 1024 * 1024
 LAG_WARNING_BYTES = 500 * 1024 * 1024
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join with ``small`` broadcast when it really has at most ``max_rows`` rows."""
-    side = F.broadcast(small) if small.count() <= max_rows else small
-    return big.join(side, on, how)
-
-
 def top_distinct(df: DataFrame, order: Sequence[Column], key: Sequence[str], k: int, offset: int = 0) -> DataFrame:
     """Rows ``offset`` to ``offset + k`` of ``df`` ordered by ``order``, one per ``key``.
 
@@ -93,7 +84,7 @@ def traffic_feed(log: DataFrame, projects: DataFrame, k: int = 20) -> DataFrame:
     """The newest k logged requests with tenant names and metadata fields."""
     newest = top_distinct(log, [F.col("occurred_at").desc(), F.col("id").desc()], ["id"], k)
     names = projects.select("tenant_id", F.col("company_name").alias("_company"))
-    joined = join_small(newest, names, "tenant_id", "left")
+    joined = newest.join(names, "tenant_id", "left")
     parsed = F.try_parse_json(F.col("metadata"))
     joined = joined.withColumn("_is_object", F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False)))
 
@@ -151,8 +142,8 @@ def resolve_tenant(requests: DataFrame, projects: DataFrame, column: str = "name
     exact = first_tenant_by(projects, F.col("company_name"), "_exact")
     loose = first_tenant_by(projects, sanitized_name(F.col("company_name")), "_loose")
     ns = F.col(column)
-    out = join_small(requests, exact, ns == F.col("_exact_key"), "left")
-    out = join_small(out, loose, ns == F.col("_loose_key"), "left")
+    out = requests.join(exact, ns == F.col("_exact_key"), "left")
+    out = out.join(loose, ns == F.col("_loose_key"), "left")
     return (
         out.withColumn(
             "match_kind",

@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrane.functions import addresses, ciphers, feistel, pseudonyms
-from terrane.operators.reports import join_small
 
 # Token types a column policy may name.
 FF1_NUMERIC = "FF1_NUMERIC"
 FF1_ALPHA = "FF1_ALPHA"
 IP_PSEUDONYM = "IP_PSEUDONYM"
 TOKEN_TYPES = (FF1_NUMERIC, FF1_ALPHA, IP_PSEUDONYM)
+# Digits of a tokenized whole number, and the mark of tokens for text of no fixed format.
+NUMBER_WIDTH = 18
+SEALED = "~"
 # How long an old key stays readable after a rotation, unless the rotation says otherwise.
 DEFAULT_RETENTION_DAYS = 30
 
@@ -117,22 +119,48 @@ def policy_types(policies: DataFrame, table: str, columns: Sequence[str]) -> Dat
     return best.groupBy("project_id").pivot("column_name", list(columns)).agg(F.first("fpe_type"))
 
 
+def sealed(text: Column, key: Column) -> Column:
+    """A deterministic token for text that no format-preserving type covers.
+
+    The AES initial vector is a keyed hash of the text, so equal values keep
+    equal tokens.  The mark in front occurs in no other kind of token.
+    """
+    vector = F.unhex(F.substring(F.sha2(F.concat(key, F.encode(text, "UTF-8")), 256), 1, 32))
+    return F.concat(F.lit(SEALED), F.base64(F.aes_encrypt(F.encode(text, "UTF-8"), key, F.lit("CBC"), F.lit("PKCS"), vector)))
+
+
+def unsealed(token: Column, key: Column) -> Column:
+    data = F.unbase64(F.substring(token, len(SEALED) + 1, 1 << 30))
+    return F.decode(F.aes_decrypt(data, key, F.lit("CBC"), F.lit("PKCS")), "UTF-8")
+
+
 def tokenize_value(value: Column, token_type: Column, key: Column, dtype: str, decrypt: bool = False) -> Column:
     """The token (or plain value) of one cell for its column's token type.
 
-    Values a token type does not cover (wrong characters or length) become
-    NULL, never the plain value.
+    Whole numbers are padded to NUMBER_WIDTH digits both ways, so leading
+    zeros survive; a number outside that width fails the job.  Text that the
+    type does not cover (wrong characters or length) gets a ``sealed`` token.
     """
+    if dtype != "string":
+        number = value.cast("bigint")
+        inside = number.between(0, 10**NUMBER_WIDTH - 1)
+        checked = F.when(inside, F.lpad(number.cast("string"), NUMBER_WIDTH, "0")).otherwise(
+            F.raise_error(F.lit("a number is too large or negative for its token type"))
+        )
+        token = ciphers.ff1(F.when(number.isNotNull(), checked), key, ciphers.DIGITS, decrypt).cast(dtype)
+        return F.when(token_type.isNull() | value.isNull(), value).otherwise(token)
+
     def body(text: Column) -> Column:
-        out = (
-            F.when(token_type == FF1_NUMERIC, ciphers.ff1(text, key, ciphers.DIGITS, decrypt))
-            .when(token_type == FF1_ALPHA, ciphers.ff1(text, key, ciphers.ALPHANUMERIC, decrypt))
-            .otherwise(text)
+        fitted = F.when(token_type == FF1_NUMERIC, ciphers.ff1(text, key, ciphers.DIGITS, decrypt)).when(
+            token_type == FF1_ALPHA, ciphers.ff1(text, key, ciphers.ALPHANUMERIC, decrypt)
         )
+        if decrypt:
+            out = F.when(text.startswith(SEALED), unsealed(text, key)).otherwise(fitted)
+        else:
+            out = F.coalesce(fitted, sealed(text, key))
         return F.when(token_type.isNull() | text.isNull(), text).otherwise(out)
 
-    token = ciphers.let(value.cast("string"), body)
-    return token if dtype == "string" else token.try_cast(dtype)
+    return ciphers.let(value, body)
 
 
 def tokenize_by_policy(
@@ -144,7 +172,8 @@ def tokenize_by_policy(
     ``keys`` holds (key_version int, key binary).  Only tenants with
     tokenization on are touched; ``key_version`` is added to each row (NULL
     for rows left plain).  IP_PSEUDONYM columns get address pseudonyms under
-    the tenant's key; values a token type cannot carry become NULL.
+    the tenant's key.  Every non-NULL value gets a token that decrypts to it,
+    and a tokenizing tenant whose key is missing fails the job.
     """
     types = policy_types(policies, table, df.columns)
     tenants = (
@@ -152,10 +181,13 @@ def tokenize_by_policy(
         .select(F.col("id").alias("project_id"), F.col(tenant_col).alias("_tenant"),
                 (F.col("fpe_key_version") + version_offset).alias("key_version"))
         .join(types, "project_id")
-        .join(keys.select("key_version", F.col("key").alias("_key")), "key_version")
+        .join(keys.select("key_version", F.col("key").alias("_found")), "key_version", "left")
+        .withColumn("_key", F.coalesce("_found", F.raise_error(
+            F.concat(F.lit("no key of version "), F.col("key_version").cast("string"), F.lit(" for tenant "), F.col("_tenant"))
+        ).cast("binary")))
         .select("_tenant", "key_version", "_key", *[F.col(c).alias(f"_type_{c}") for c in df.columns])
     )
-    j = join_small(df, tenants, F.col(tenant_col) == F.col("_tenant"), "left")
+    j = df.join(tenants, F.col(tenant_col) == F.col("_tenant"), "left")
     dtypes = dict(df.dtypes)
     named = named_columns(policies, table, df.columns)
     cipher_cols = [c for c in df.columns if named.get(c, set()) - {IP_PSEUDONYM}]
@@ -168,13 +200,19 @@ def tokenize_by_policy(
     for c in [c for c in df.columns if IP_PSEUDONYM in named.get(c, set())]:
         is_ip = F.col(f"_type_{c}") == IP_PSEUDONYM
         if dtypes[c] != "string":
-            out = out.withColumn(c, F.when(is_ip, F.lit(None)).otherwise(F.col(c)))
+            number = tokenize_value(F.col(c), F.when(is_ip, F.lit(FF1_NUMERIC)), F.col("_key"), dtypes[c], decrypt)
+            out = out.withColumn(c, number)
             continue
         parsed = addresses.with_address(out, c, f"_ip_{c}")
         hexed = crypt(F.col(f"_ip_{c}_family"), F.col(f"_ip_{c}_hex"), F.col("_key"))
-        out = parsed.withColumn(
-            c, F.when(is_ip, addresses.format_address(F.col(f"_ip_{c}_family"), hexed)).otherwise(F.col(c))
-        ).drop(f"_ip_{c}_family", f"_ip_{c}_hex")
+        address = addresses.format_address(F.col(f"_ip_{c}_family"), hexed)
+        if decrypt:
+            token = F.when(F.col(c).startswith(SEALED), unsealed(F.col(c), F.col("_key"))).otherwise(address)
+        else:
+            # Only canonical text comes back from a pseudonym as it was.
+            plain = addresses.format_address(F.col(f"_ip_{c}_family"), F.col(f"_ip_{c}_hex"))
+            token = F.coalesce(F.when(plain == F.col(c), address), sealed(F.col(c), F.col("_key")))
+        out = parsed.withColumn(c, F.when(is_ip & F.col(c).isNotNull(), token).otherwise(F.col(c))).drop(f"_ip_{c}_family", f"_ip_{c}_hex")
     return out.select(*df.columns, "key_version")
 
 
@@ -228,7 +266,7 @@ def rotate_keys(
         "_tenant", "_from",
         F.coalesce(F.col("_until"), now + F.make_dt_interval(F.lit(DEFAULT_RETENTION_DAYS))).alias("old_key_readable_until"),
     )
-    out = join_small(rotated, windows, F.col("tenant_id") == F.col("_tenant"), "left")
+    out = rotated.join(windows, F.col("tenant_id") == F.col("_tenant"), "left")
     return out.select(
         *base_cols, "key_version",
         F.when(F.col("key_version").isNotNull(), F.col("_from")).alias("old_key_version"),

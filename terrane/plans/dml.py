@@ -128,7 +128,7 @@ def write_pinned(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "posts"), read_table(spark, root, "app_users"), read_table(spark, root, "projects")
     )
     path = f"{run_dir(spark, 'write_pinned')}/posts"
-    pinned.repartition("storage_region").write.partitionBy("storage_region").parquet(path)
+    pinned.hint("rebalance", "storage_region").write.partitionBy("storage_region").parquet(path)
     return spark.read.parquet(path).select(*pinned.columns)
 
 

@@ -61,7 +61,7 @@ def route_traffic_by_region(spark: SparkSession, root: str) -> DataFrame:
     log = read_table(spark, root, "query_log").dropDuplicates(["id"])
     routed = geo.request_regions(log.drop("region_code"), read_table(spark, root, "asn_ranges"))
     path = f"{run_dir(spark, 'route_traffic_by_region')}/query_log"
-    routed.repartition("storage_region").write.partitionBy("storage_region").parquet(path)
+    routed.hint("rebalance", "storage_region").write.partitionBy("storage_region").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("id", "client", "asn", "org", "region_code", "storage_region")
 
@@ -85,7 +85,7 @@ def operator_region_sql(org: str) -> str:
     )
 
 
-_V4 = addresses.IPV4_PATTERN[1:-1]
+_V4 = addresses.IPV4_PATTERN.removeprefix("^").removesuffix("\\z")
 
 
 def _v4_number_sql(c: str) -> str:
@@ -104,7 +104,7 @@ def _lookup_sql(base: str, client: str) -> str:
     """
 
 
-_CLIENT = "trim(split_part(client_ip, ',', 1))"
+_CLIENT = r"regexp_replace(split_part(client_ip, ',', 1), '^\s+|\s+$', '', 'g')"
 _ASN = "CASE WHEN k > 0 THEN coalesce(best.asn, 0) ELSE 0 END"
 _ORG = "CASE WHEN k > 0 THEN coalesce(best.org, 'Unknown') ELSE 'Unknown' END"
 

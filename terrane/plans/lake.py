@@ -1,9 +1,6 @@
-"""Lake inputs built from the test tables, and the two lake queries over them.
+"""Jobs over a data lake: flat tables laid out as partitioned Parquet, then read with pruning.
 
-The test tables are flat Parquet files, so these steps first lay them out as
-a lake: transactions partitioned by region, audit events partitioned by
-month.  The library then reads the lake with partition pruning and does the
-work.
+Transactions are partitioned by region and audit events by month.
 """
 
 from __future__ import annotations
@@ -20,12 +17,12 @@ from terrane.sources.tables import read_table
 SCANNED_MONTHS = ("2025-10", "2025-11", "2025-12")
 
 
-def write_transaction_lake(spark: SparkSession, sf_dir: str, path: str) -> None:
+def write_transaction_lake(spark: SparkSession, root: str, path: str) -> None:
     """Orders with their customer's region, as Parquet partitioned by region."""
-    orders = read_table(spark, sf_dir, "orders")
-    customer = read_table(spark, sf_dir, "customer").select("c_custkey", "c_nationkey")
-    nation = read_table(spark, sf_dir, "nation").select("n_nationkey", "n_regionkey")
-    region = read_table(spark, sf_dir, "region")
+    orders = read_table(spark, root, "orders")
+    customer = read_table(spark, root, "customer").select("c_custkey", "c_nationkey")
+    nation = read_table(spark, root, "nation").select("n_nationkey", "n_regionkey")
+    region = read_table(spark, root, "region")
     tx = (
         orders.join(customer, orders.o_custkey == customer.c_custkey)
         .join(nation, F.col("c_nationkey") == F.col("n_nationkey"))
@@ -33,24 +30,26 @@ def write_transaction_lake(spark: SparkSession, sf_dir: str, path: str) -> None:
         .select("o_orderkey", F.col("o_totalprice").cast("decimal(18,2)").alias("amount"),
                 F.col("o_orderdate").alias("order_date"), F.col("r_name").alias("region"))
     )
-    tx.repartition("region").write.partitionBy("region").parquet(path)
+    tx.hint("rebalance", "region").write.partitionBy("region").parquet(path)
 
 
-def lake_volume_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lake_volume_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions and their volume per region, from region-partitioned files."""
     path = f"{run_dir(spark, 'lake_volume_by_region')}/transactions"
-    write_transaction_lake(spark, sf_dir, path)
+    write_transaction_lake(spark, root, path)
     return reports.volume_by_region(lake_scan(spark, path))
 
 
-def write_audit_lake(spark: SparkSession, sf_dir: str, path: str) -> None:
+def write_audit_lake(spark: SparkSession, root: str, path: str) -> None:
     """The query log as Parquet partitioned by event month."""
-    log = read_table(spark, sf_dir, "query_log").withColumn("event_month", F.date_format("occurred_at", "yyyy-MM"))
-    log.repartition("event_month").write.partitionBy("event_month").parquet(path)
+    log = read_table(spark, root, "query_log").withColumn("event_month", F.date_format("occurred_at", "yyyy-MM"))
+    log.hint("rebalance", "event_month").write.partitionBy("event_month").parquet(path)
 
 
-def lake_scan_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lake_scan_events(spark: SparkSession, root: str) -> DataFrame:
+    """Audit events of the last quarter, reading only those months' files."""
     path = f"{run_dir(spark, 'lake_scan')}/audit"
-    write_audit_lake(spark, sf_dir, path)
+    write_audit_lake(spark, root, path)
     return lake_scan(spark, path, "parquet", F.col("event_month").isin(*SCANNED_MONTHS))
 
 

@@ -10,7 +10,6 @@ column joined in from a key table so that no key appears in a plan.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +25,15 @@ CARD_WIDTH = 16
 # Key and domain of the national id permutation.
 PERMUTATION_KEY = b"perm-key-0000001"
 PERMUTATION_DOMAIN = 1000000000
-# Key versions available to policy-driven tokenization and rotation.
-KEY_VERSIONS = range(1, 9)
 KEYRING_PASSPHRASE = b"terrane keyring"
 ROTATION_NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def keyring(spark: SparkSession, passphrase: bytes = KEYRING_PASSPHRASE) -> DataFrame:
-    """(key_version, key): one 32-byte key per version, derived from a passphrase."""
-    rows = [(v, bytearray(hashlib.sha256(passphrase + b":" + str(v).encode()).digest())) for v in KEY_VERSIONS]
-    return spark.createDataFrame(rows, "key_version int, key binary")
+def keyring(projects: DataFrame, passphrase: bytes = KEYRING_PASSPHRASE) -> DataFrame:
+    """(key_version, key): a 32-byte key, derived from a passphrase, for each version in use and the next."""
+    versions = projects.select(F.explode(F.array("fpe_key_version", F.col("fpe_key_version") + 1)).alias("key_version"))
+    text = F.concat(F.lit(passphrase.decode() + ":"), F.col("key_version").cast("string"))
+    return versions.where("key_version is not null").distinct().withColumn("key", F.unhex(F.sha2(text, 256)))
 
 
 def _users(spark: SparkSession, root: str, *cols: str) -> DataFrame:
@@ -65,7 +63,7 @@ def tokenize_cards(spark: SparkSession, root: str) -> DataFrame:
     """Card numbers found in event metadata, tokenized with the 16-digit preset."""
     log = read_table(spark, root, "query_log").select("id", "metadata").dropDuplicates(["id"])
     cards = log.select("id", tokens.json_string_member(F.col("metadata"), "credit_card").alias("card"))
-    cards = cards.where(F.col("card").rlike(f"^[0-9]{{{CARD_WIDTH}}}$"))
+    cards = cards.where(F.col("card").rlike(f"^[0-9]{{{CARD_WIDTH}}}\\z"))
     return cards.select("id", ciphers.digits_token(F.col("card"), TEST_KEY, CARD_WIDTH).alias("card_token"))
 
 
@@ -116,9 +114,10 @@ def decrypt_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def tokenize_by_policy(spark: SparkSession, root: str) -> DataFrame:
     """Users tokenized column by column as each tenant's policies say, at its key version."""
+    projects = read_table(spark, root, "projects")
     return tokens.tokenize_by_policy(
-        read_table(spark, root, "app_users"), "app_users", read_table(spark, root, "projects"),
-        read_table(spark, root, "column_policies"), keyring(spark),
+        read_table(spark, root, "app_users"), "app_users", projects, read_table(spark, root, "column_policies"),
+        keyring(projects),
     )
 
 
@@ -126,7 +125,7 @@ def rotate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Tokenized users moved to their tenant's next key version, with old-key retention."""
     projects = read_table(spark, root, "projects")
     policies = read_table(spark, root, "column_policies")
-    keys = keyring(spark)
+    keys = keyring(projects)
     stored = tokens.tokenize_by_policy(read_table(spark, root, "app_users"), "app_users", projects, policies, keys)
     return tokens.rotate_keys(stored, "app_users", projects, policies, keys, read_table(spark, root, "key_rotations"),
                               F.lit(ROTATION_NOW))

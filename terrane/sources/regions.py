@@ -42,11 +42,11 @@ def write_by_region(
     """Write ``df`` partitioned by storage partition (US, EU, AF, DEFAULT).
 
     Rows are clustered by partition before the write so each task writes few
-    files; optional ``sort_cols`` order rows inside each file, which keeps
+    files, and a large region is split over as many tasks as its size needs; optional ``sort_cols`` order rows inside each file, which keeps
     row-group statistics tight for later filters.
     """
     out = df.withColumn("storage_region", storage_partition(F.col(region_col)))
-    out = out.repartition("storage_region")
+    out = out.hint("rebalance", "storage_region")
     sort_cols = list(sort_cols)
     if sort_cols:
         out = out.sortWithinPartitions("storage_region", *sort_cols)
@@ -72,8 +72,9 @@ def read_partitions(spark: SparkSession, path: str, partitions: Iterable[str]) -
 
 def split_by_storage(df: DataFrame, region_col: str = "region_code") -> dict[str, DataFrame]:
     """One DataFrame per storage region; US also holds the default partition."""
-    home = storage_home(F.col(region_col))
-    return {region: df.where(home == region) for region in STORAGE_REGIONS}
+    region, apart = F.col(region_col), [r for r in STORAGE_REGIONS if r != DEFAULT_HOME]
+    rest = ~region.isin(*apart) | region.isNull()
+    return {home: df.where(rest if home == DEFAULT_HOME else region == home) for home in STORAGE_REGIONS}
 
 
 def require_sources(

@@ -78,7 +78,7 @@ def enrich(log: DataFrame, projects: DataFrame) -> DataFrame:
     names = projects.groupBy(F.col("company_name").alias("_name")).agg(
         F.min_by(F.struct("tenant_id", "region_code"), F.struct("created_at", "id")).alias("_p")
     )
-    j = reports.join_small(log, names, F.col("namespace") == F.col("_name"), "left")
+    j = log.join(names, F.col("namespace") == F.col("_name"), "left")
     return j.select(
         "id", "occurred_at", "namespace", F.col("_p.tenant_id").alias("tenant_id"),
         F.coalesce(F.col("_p.region_code"), F.lit("US")).alias("region_code"),

@@ -177,3 +177,31 @@ def test_regional_scan_and_union(spark, root):
     parts = regions.federated_scan(spark, {"US": root, "EU": root}, "projects")
     both = regions.union_regions(parts.values())
     assert both.count() == 2 * spark.read.parquet(f"{root}/projects.parquet").count()
+
+
+def test_governed_sql_reads_only_governed_views(spark, root):
+    from terrane.operators import access, masking
+    from terrane.plans import access as jobs
+
+    users = spark.read.parquet(f"{root}/app_users.parquet")
+    users.createOrReplaceGlobalTempView("raw_users")
+    ctx = jobs.tenant_context(spark, root, jobs.EU_TENANT)
+    run = lambda text: access.governed_sql(
+        spark, text, {"app_users": lambda s: s.read.parquet(f"{root}/app_users.parquet")}, ctx,
+        {"app_users": masking.USERS_RULES},
+    )
+    assert run("SELECT count(*) AS n FROM app_users;").first().n > 0
+    for text in ("SELECT * FROM global_temp.raw_users", "DROP VIEW app_users", "SHOW TABLES",
+                 "SELECT (SELECT max(ssn) FROM global_temp.raw_users) AS x FROM app_users",
+                 "WITH a AS (SELECT * FROM `global_temp`.`raw_users`) SELECT * FROM a"):
+        with pytest.raises(Exception):
+            run(text)
+
+
+def test_json_with_trailing_text_is_unchanged(spark):
+    from terrane.functions import masks
+
+    texts = ['{"email":"x"} junk', '{"email":"x"},{"email":"y"}', '[1]', '{"email":"x"}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.m for r in df.select("t", masks.json_keys("t", ["email"]).alias("m")).collect()}
+    assert [got[t] == t for t in texts] == [True, True, True, False]

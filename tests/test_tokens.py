@@ -143,28 +143,46 @@ def test_gcm_round_trip_and_tamper(spark, odd_root):
     assert other.where(F.col("email_encrypted_plain").isNotNull()).count() == 0
 
 
+def _restored(stored, users, projects, policies, offset=0):
+    """Values that a policy names and that did not survive, as (column, plain, token)."""
+    plain = tokens.tokenize_by_policy(
+        stored.select(users.columns), "app_users", projects, policies, tjobs.keyring(projects), version_offset=offset, decrypt=True
+    )
+    key = ["id", "region_code", "created_at"]
+    named = [c for c in tokens.named_columns(policies, "app_users", users.columns)]
+    was = users.select(*key, F.struct(*named).alias("was")).distinct()
+    lost = plain.select(*key, F.struct(*named).alias("back")).distinct().exceptAll(
+        was.withColumnRenamed("was", "back")
+    )
+    return lost
+
+
 def test_policy_tokenization_round_trips(spark, root):
-    stored = tjobs.tokenize_by_policy(spark, root)
+    projects = spark.read.parquet(f"{root}/projects.parquet")
+    policies = spark.read.parquet(f"{root}/column_policies.parquet")
     users = spark.read.parquet(f"{root}/app_users.parquet")
+    stored = tjobs.tokenize_by_policy(spark, root)
     assert stored.count() == users.count()
+    assert stored.where("key_version is not null").count() > 0
+    for column in tokens.named_columns(policies, "app_users", users.columns):
+        assert stored.where(F.col(column).isNotNull()).count() == users.where(F.col(column).isNotNull()).count()
+    assert _restored(stored, users, projects, policies).count() == 0
+    assert _restored(tjobs.rotate_keys(spark, root), users, projects, policies, offset=1).count() == 0
+
+
+def test_missing_key_fails(spark, root):
     projects = spark.read.parquet(f"{root}/projects.parquet")
     policies = spark.read.parquet(f"{root}/column_policies.parquet")
-    plain = tokens.tokenize_by_policy(stored.drop("key_version"), "app_users", projects, policies, tjobs.keyring(spark),
-                                      decrypt=True)
-    on = stored.where(F.col("key_version").isNotNull())
-    assert on.count() > 0
-    ssn_type = tokens.policy_types(policies, "app_users", users.columns).select("project_id", F.col("ssn").alias("t"))
-    numeric = projects.join(ssn_type.withColumnRenamed("project_id", "id"), "id").where("t = 'FF1_NUMERIC'").select("tenant_id")
-    orig = users.select("id", "region_code", F.col("ssn").alias("orig"))
-    ruled = stored.join(numeric, "tenant_id", "left_semi").join(orig, ["id", "region_code"])
-    assert ruled.where(F.col("key_version").isNotNull() & F.col("orig").rlike("^[0-9]{9}$")).count() > 0
-    assert ruled.where(F.col("key_version").isNotNull() & F.col("orig").rlike("^[0-9]{9}$")
-                       & (F.col("ssn") == F.col("orig"))).count() == 0
-    leaked = ruled.where(F.col("key_version").isNotNull() & ~F.col("orig").rlike("^[0-9]{2,18}$")
-                         & F.col("ssn").isNotNull())
-    assert leaked.count() == 0
-    restored = plain.join(orig, ["id", "region_code"]).where(F.col("ssn").isNotNull() & (F.col("ssn") != F.col("orig")))
-    assert restored.count() == 0
+    users = spark.read.parquet(f"{root}/app_users.parquet")
+    keys = tjobs.keyring(projects).where("key_version <> 1")
+    with pytest.raises(Exception, match="no key of version 1"):
+        tokens.tokenize_by_policy(users, "app_users", projects, policies, keys).collect()
+
+
+def test_patterns_refuse_a_final_line_break(spark):
+    df = spark.createDataFrame([("123456789\n",), ("123456789",)], "x string")
+    got = tokens.tokenize_digits(df, "x", tjobs.TEST_KEY, 9, "t").orderBy("x").collect()
+    assert [r.t is None for r in got] == [False, True]
 
 
 def test_rotation_moves_to_next_version(spark, root):
