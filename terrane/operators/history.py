@@ -37,16 +37,16 @@ def clean_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def version_rows(changes: DataFrame) -> DataFrame:
-    """Versioned history of each id from its change feed.
+def version_rows(changes: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """Versioned history of each row from its change feed; ``key`` names a row.
 
     Each insert or update opens a version holding its image; the next change
-    of the id closes it; a delete opens none.  Zero-length versions are
-    dropped, so periods of one id never overlap.
+    of the row closes it; a delete opens none.  Zero-length versions are
+    dropped, so periods of one row never overlap.
     """
-    c = clean_changes(changes)
-    with_next = sequences.neighbors(c, "id", ["commit_ts", "seq"], ["commit_ts"])
-    with_next = with_next.withColumn("valid_to", F.col("_next.commit_ts")).drop("_prev", "_next")
+    c = clean_changes(changes).withColumn("_row", F.struct(*key) if len(key) > 1 else F.col(key[0]))
+    with_next = sequences.neighbors(c, "_row", ["commit_ts", "seq"], ["commit_ts"])
+    with_next = with_next.withColumn("valid_to", F.col("_next.commit_ts")).drop("_row", "_prev", "_next")
     versions = with_next.where(F.col("op").isin("I", "U")).where(
         F.col("valid_to").isNull() | (F.col("valid_to") != F.col("commit_ts"))
     )
@@ -138,13 +138,17 @@ def as_change_feed(ops: DataFrame, commit_ts: Column, first_seq: int) -> DataFra
     )
 
 
+def latest_changes(changes: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per id, the change with the greatest ``order``, deletes included: ``op`` and ``columns``."""
+    rank = F.struct(*[F.col(c) for c in order])
+    rest = ["op", *[c for c in columns if c != "id"]]
+    best = changes.groupBy("id").agg(F.max_by(F.struct(*rest), rank).alias("_w"))
+    return best.select("id", *[F.col("_w")[c].alias(c) for c in rest])
+
+
 def latest_state(changes: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per id, the change with the greatest ``order``; ids whose winner is a delete drop out."""
-    rank = F.struct(*[F.col(c) for c in order])
-    payload = F.struct(*[F.col(c) for c in ["op", *columns] if c != "id"])
-    best = changes.groupBy("id").agg(F.max_by(payload, rank).alias("_w"))
-    out = best.where(F.col("_w.op") != "D")
-    return out.select("id", *[F.col("_w")[c].alias(c) for c in columns if c != "id"])
+    return latest_changes(changes, order, columns).where(F.col("op") != "D").select(*columns)
 
 
 def merge_replicas(changes: DataFrame, origin_col: str = "origin") -> DataFrame:
@@ -157,9 +161,27 @@ def merge_replicas(changes: DataFrame, origin_col: str = "origin") -> DataFrame:
     return latest_state(own, ["commit_ts", origin_col, "seq"], cols)
 
 
+REPLICA_COLUMNS = ("id", "tenant_id", "region_code", "created_at", "commit_ts", "seq")
+
+
+def replica_winners(changes: DataFrame) -> DataFrame:
+    """Per id the change with the greatest (commit_ts, seq), deletes kept as tombstones.
+
+    The winners of two sets of changes, put together, have the same winners as
+    all the changes, so a replica can be merged batch by batch.
+    """
+    keyed = changes.where(F.col("op").isin("I", "U", "D") & F.col("id").isNotNull())
+    return latest_changes(keyed, ["commit_ts", "seq"], REPLICA_COLUMNS)
+
+
+def live_rows(winners: DataFrame) -> DataFrame:
+    """The rows of a replica from its ``replica_winners``."""
+    return winners.where(F.col("op") != "D").select(
+        "id", "tenant_id", "region_code", "created_at", F.col("commit_ts").alias("valid_from"), "seq"
+    )
+
+
 def replica_state(changes: DataFrame) -> DataFrame:
     """Current state of the synced users table: per id the change with the greatest
     (commit_ts, seq), absent when that change is a delete."""
-    c = clean_changes(changes)
-    out = latest_state(c, ["commit_ts", "seq"], ["id", "tenant_id", "region_code", "created_at", "commit_ts", "seq"])
-    return out.select("id", "tenant_id", "region_code", "created_at", F.col("commit_ts").alias("valid_from"), "seq")
+    return live_rows(replica_winners(changes))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from terrane.operators import reports
 from terrane.sources.tables import schema
+from terrane.streaming.versioned import stored
 
 # Refresh period of the live dashboard.
 REFRESH = "2 seconds"
@@ -52,13 +52,11 @@ def start_feed(log: DataFrame, projects: DataFrame, path: str, checkpoint: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch
-        try:
-            versions = spark.read.parquet(f"{path}/raw")
+        versions = stored(spark, f"{path}/raw")
+        if versions is not None:
             last = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
             if last is not None:
                 rows = rows.unionByName(versions.where(F.col("batch") == last).drop("batch"))
-        except AnalysisException:
-            pass
         top = reports.top_distinct(rows, [F.col("occurred_at").desc(), F.col("id").desc()], ["id"], k)
         top.coalesce(1).write.mode("overwrite").parquet(f"{path}/raw/batch={batch_id}")
         feed = reports.traffic_feed(spark.read.parquet(f"{path}/raw/batch={batch_id}"), projects, k)
@@ -85,15 +83,42 @@ def enrich(log: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
+ENRICHED = "id string, occurred_at timestamp, namespace string, tenant_id string, region_code string"
+# Partition columns of the enriched log.
+LOG_BATCH = "log_batch"
+LOG_DAY = "log_day"
+
+
+def _enriched_partitions(spark: SparkSession, path: str) -> DataFrame | None:
+    return stored(spark, path, f"{ENRICHED}, {LOG_BATCH} long, {LOG_DAY} string")
+
+
+def enriched_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log that ``start_enrichment`` keeps at ``path``."""
+    return _enriched_partitions(spark, path).drop(LOG_BATCH, LOG_DAY)
+
+
 def start_enrichment(log: DataFrame, projects: DataFrame, path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Append enriched events to the Parquet log at ``path``, one row per event id.
 
-    Copies of an event (same id) are dropped by the stream's deduplication
-    state, which lives in the checkpoint, so a restart repeats nothing; the
-    file sink commits each batch once.
+    Copies of an event share its id and time, so a batch is compared only with
+    the days of the log that it holds events of, and no stream state grows
+    with the log.  Every batch writes a folder of its own: earlier rows are
+    never rewritten, and a batch that runs again after a failure replaces only
+    its own folder.
     """
-    unique = log.dropDuplicates(["id"])
-    writer = enrich(unique, projects).writeStream.format("parquet").outputMode("append")
-    writer = writer.option("path", path).option("checkpointLocation", checkpoint)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.coalesce(F.to_date("occurred_at").cast("string"), F.lit("none"))
+        new = enrich(batch.dropDuplicates(["id"]), projects).withColumn(LOG_DAY, day)
+        earlier = _enriched_partitions(spark, path)
+        if earlier is not None:
+            days = [row[0] for row in batch.select(day).distinct().collect()]
+            seen = earlier.where((F.col(LOG_BATCH) < batch_id) & F.col(LOG_DAY).isin(days)).select("id")
+            new = new.join(seen, "id", "left_anti")
+        new.hint("rebalance", LOG_DAY).write.mode("overwrite").partitionBy(LOG_DAY).parquet(f"{path}/{LOG_BATCH}={batch_id}")
+
+    writer = log.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 from terrane.operators import history
 from terrane.plans import history as hjobs
 from terrane.plans import streams as sjobs
+from terrane.plans.reports import TRAFFIC_FEED_SQL
 from terrane.streaming import changes, traffic
+from terrane.streaming.versioned import stored
 from oracle import assert_matches_sql
 
 
@@ -49,7 +52,6 @@ def test_history_and_sync_survive_restart_and_split_batches(spark, odd_root, scr
     sessions = spark.read.parquet(f"{odd_root}/sync_sessions.parquet")
     sink = changes.ChangeStoreSink(os.path.join(scratch, "tables"), {
         "history": history.version_rows,
-        "replica": history.replica_state,
         "sync": lambda c: changes.sync_changes(c, sessions),
     }, buckets=4)
     ckpt = os.path.join(scratch, "ckpt")
@@ -63,9 +65,13 @@ def test_history_and_sync_survive_restart_and_split_batches(spark, odd_root, scr
     os.link(paths[0], os.path.join(feed, "replayed.parquet"))
     q = changes.run_change_sink(spark, changes.change_stream(spark, feed), sink, ckpt, {"availableNow": True})
     q.awaitTermination()
+    replica = changes.ReplicaSink(os.path.join(scratch, "replica"), buckets=4)
+    # The second pass over the batches replays all changes under later batch numbers.
+    for number, path in enumerate([*paths, *reversed(paths)]):
+        replica(spark.read.parquet(path), number)
     all_changes = spark.read.parquet(f"{odd_root}/user_changes.parquet")
     assert _rows(sink.table(spark, "history")) == _rows(history.version_rows(all_changes))
-    assert _rows(sink.table(spark, "replica")) == _rows(history.replica_state(all_changes))
+    assert _rows(replica.table(spark)) == _rows(history.replica_state(all_changes))
     assert _rows(sink.table(spark, "sync")) == _rows(changes.sync_changes(all_changes, sessions))
 
 
@@ -113,6 +119,45 @@ def test_live_totals_restart_keeps_counts(spark, odd_root, scratch):
     assert got.failed_requests == log.where("event_type = 'ERROR'").count()
 
 
+def test_replica_keeps_one_row_per_id_and_its_tombstones(spark, scratch):
+    replica = changes.ReplicaSink(scratch, buckets=2)
+    columns = "seq long, commit_ts timestamp, op string, id string, tenant_id string, region_code string, created_at timestamp"
+    batches = [
+        [(1, "I", "a"), (2, "I", "b")],
+        [(5, "D", "a"), (4, "U", "b")],
+        [(3, "U", "a"), (3, "U", "b")],
+    ]
+    for number, batch in enumerate(batches):
+        rows = [(seq, dt.datetime(2025, 1, seq), op, key, "t", "US", None) for seq, op, key in batch]
+        replica(spark.createDataFrame(rows, columns), number)
+    assert [(r.id, r.seq) for r in replica.table(spark).collect()] == [("b", 4)]
+    assert sorted((r.id, r.op, r.seq) for r in replica.winners.read(spark).collect()) == [("a", "D", 5), ("b", "U", 4)]
+
+
+def test_unreadable_store_is_not_taken_for_an_empty_one(spark, scratch):
+    assert stored(spark, os.path.join(scratch, "none")) is None
+    with open(os.path.join(scratch, "part-0.parquet"), "w") as broken:
+        broken.write("deliberately broken for this test, not a Parquet file")
+    with pytest.raises(Exception):
+        stored(spark, scratch)
+
+
+def test_log_streams_survive_split_batches_and_restart(spark, odd_root, scratch):
+    staged, feed = os.path.join(scratch, "staged"), os.path.join(scratch, "feed")
+    paths = _split_table(os.path.join(odd_root, "query_log.parquet"), staged, 3, "id")
+    os.makedirs(feed)
+    projects = spark.read.parquet(f"{odd_root}/projects.parquet")
+    log, live = os.path.join(scratch, "enriched"), os.path.join(scratch, "live")
+    for start, stop in ((0, 1), (1, 3)):
+        for p in paths[start:stop]:
+            os.link(p, os.path.join(feed, os.path.basename(p)))
+        events = traffic.log_stream(spark, feed, files_per_batch=1)
+        traffic.start_enrichment(events, projects, log, os.path.join(scratch, "c1"), {"availableNow": True}).awaitTermination()
+        traffic.start_feed(events, projects, live, os.path.join(scratch, "c2"), 20, {"availableNow": True}).awaitTermination()
+    assert_matches_sql(traffic.enriched_log(spark, log), odd_root, sjobs.ENRICH_AUDIT_EVENTS_SQL)
+    assert_matches_sql(spark.read.parquet(f"{live}/feed"), odd_root, TRAFFIC_FEED_SQL)
+
+
 def test_replica_live_view_is_newest_fifty(spark, root):
     view = sjobs.replica_live_view(spark, root).collect()
     state = history.replica_state(spark.read.parquet(f"{root}/user_changes.parquet"))
