@@ -51,6 +51,16 @@ def split_writes(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(F.col("accepted")), checked.where(~F.col("accepted"))
 
 
+def store_checked(checked: DataFrame, path: str) -> DataFrame:
+    """A ``tenant_write_check`` result written to ``path`` and read back.
+
+    Accepted and rejected writes lie in separate folders; ``split_writes`` of
+    the result reads one of them each.
+    """
+    checked.write.partitionBy("accepted").parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path)
+
+
 # Operators of the console's column filter.
 TEXT_OPS = ("=", "!=")
 NUMBER_OPS = (">", "<", ">=", "<=")

@@ -13,15 +13,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrane.sources.regions import STORAGE_REGIONS, require_sources
+from terrane.sources.regions import STORAGE_REGIONS, require_sources, union_regions
 
 
 def _per_region(sources, allow_partial, build):
-    parts = [build(region, df) for region, df in require_sources(sources, STORAGE_REGIONS, allow_partial)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_regions(build(region, df) for region, df in require_sources(sources, STORAGE_REGIONS, allow_partial))
 
 
 def federated_user_count(sources: Mapping[str, DataFrame], allow_partial: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from terrane.context import Context
 from terrane.operators import access, masking
+from terrane.session import run_dir
 from terrane.sources.tables import read_table
 
 # Tenants named by the governance jobs below.
@@ -37,7 +38,11 @@ def tenant_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tenant_write_check(spark: SparkSession, root: str) -> DataFrame:
-    """Incoming inserts and updates, accepted only for the session's own tenant."""
+    """Incoming inserts and updates, accepted only for the session's own tenant.
+
+    Accepted and rejected writes are stored in folders of their own, so what
+    applies the writes reads the accepted folder only.
+    """
     ctx = tenant_context(spark, root, HOT_US_TENANT)
     writes = (
         read_table(spark, root, "user_changes")
@@ -45,7 +50,7 @@ def tenant_write_check(spark: SparkSession, root: str) -> DataFrame:
         .select("seq", "id", "tenant_id")
         .dropDuplicates(["seq"])
     )
-    return access.tenant_write_check(writes, ctx)
+    return access.store_checked(access.tenant_write_check(writes, ctx), run_dir(spark, "tenant_write_check"))
 
 
 # Console conditions of the explorer job.

@@ -88,7 +88,7 @@ def rollback_tenant(spark: SparkSession, root: str) -> DataFrame:
     ops.write.parquet(f"{out}/changes")
     ops = spark.read.parquet(f"{out}/changes")
     feed = history.as_change_feed(ops, F.current_timestamp(), 1)
-    history.version_rows(feed).write.parquet(f"{out}/versions")
+    history.version_rows(feed, ("id", "region_code")).write.parquet(f"{out}/versions")
     return ops
 
 

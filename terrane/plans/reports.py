@@ -12,7 +12,7 @@ from terrane.context import Context
 from terrane.operators import access, masking, reports
 from terrane.plans import sqltext as q
 from terrane.plans.masking import STAGING_SEED, write_staging
-from terrane.session import run_dir
+from terrane.session import shared_dir
 from terrane.sources.tables import read_table, schema
 
 UTC = dt.timezone.utc
@@ -143,6 +143,11 @@ def audit_event(spark: SparkSession, namespace: str, tenant_id: str | None, regi
     return spark.createDataFrame([row], schema("query_log"))
 
 
+def console_log(spark: SparkSession) -> str:
+    """Where all console reads are logged, in the columns of the query log."""
+    return f"{shared_dir(spark)}/terrane/console_query_log"
+
+
 def governed_table_read(spark: SparkSession, root: str) -> DataFrame:
     """One masked page of a tenant's users, resolved from its namespace, with an audit event."""
     projects = read_table(spark, root, "projects")
@@ -151,9 +156,8 @@ def governed_table_read(spark: SparkSession, root: str) -> DataFrame:
         projects.select("tenant_id", "region_code"), "tenant_id", "left"
     ).first()
     tenant = hit["tenant_id"] if hit else None
-    audit_event(spark, CONSOLE_NAMESPACE, tenant, hit["region_code"] if hit else None).write.mode("append").parquet(
-        f"{run_dir(spark, 'governed_table_read')}/query_log"
-    )
+    event = audit_event(spark, CONSOLE_NAMESPACE, tenant, hit["region_code"] if hit else None)
+    event.write.mode("append").parquet(console_log(spark))
     ctx = Context(role="support", tenant_id=tenant)
     users = access.tenant_filter(read_table(spark, root, "app_users"), ctx)
     masked = masking.mask_table(users, masking.USERS_RULES, ctx)

@@ -42,8 +42,9 @@ def write_by_region(
     """Write ``df`` partitioned by storage partition (US, EU, AF, DEFAULT).
 
     Rows are clustered by partition before the write so each task writes few
-    files, and a large region is split over as many tasks as its size needs; optional ``sort_cols`` order rows inside each file, which keeps
-    row-group statistics tight for later filters.
+    files, and a large region is split over as many tasks as its size needs;
+    optional ``sort_cols`` order rows inside each file, which keeps row-group
+    statistics tight for later filters.
     """
     out = df.withColumn("storage_region", storage_partition(F.col(region_col)))
     out = out.hint("rebalance", "storage_region")

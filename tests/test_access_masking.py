@@ -205,3 +205,12 @@ def test_json_with_trailing_text_is_unchanged(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r.t: r.m for r in df.select("t", masks.json_keys("t", ["email"]).alias("m")).collect()}
     assert [got[t] == t for t in texts] == [True, True, True, False]
+
+
+def test_accepted_and_rejected_writes_are_stored_apart(spark, scratch):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "seq long, tenant_id string")
+    stored = access.store_checked(access.tenant_write_check(df, Context(tenant_id="a")), f"{scratch}/writes")
+    assert stored.schema["accepted"].dataType.typeName() == "boolean"
+    accepted, rejected = access.split_writes(stored)
+    assert [r.seq for r in accepted.collect()] == [1] and sorted(r.seq for r in rejected.collect()) == [2, 3]
+    assert all("accepted=true" in path for path in accepted.select("_metadata.file_path").toPandas()["file_path"])

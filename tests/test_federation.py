@@ -1,8 +1,9 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from terrane.operators import federation
 from terrane.plans import federation as jobs
-from terrane.sources.regions import split_by_storage
+from terrane.sources.regions import federated_scan, split_by_storage
 from oracle import assert_matches_sql
 
 
@@ -29,6 +30,16 @@ def test_missing_region_fails(spark, root):
     assert partial.count() > 0
 
 
+def test_counts_over_separate_regional_roots(spark, root, scratch):
+    for region, users in jobs.regional_users(spark, root).items():
+        users.write.parquet(f"{scratch}/{region}/app_users.parquet")
+    roots = {region: f"{scratch}/{region}" for region in ("US", "EU", "AF")}
+    got = federation.federated_user_count(federated_scan(spark, roots, "app_users"))
+    assert_matches_sql(got, root, jobs.USER_COUNT_PER_TENANT_SQL, ordered=True)
+    with pytest.raises(AnalysisException):
+        federated_scan(spark, roots | {"AF": f"{scratch}/gone"}, "app_users")
+
+
 def test_each_region_is_aggregated_before_the_union(spark, root):
     plan = jobs.federated_user_count(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     union_at = plan.index("Union")

@@ -143,3 +143,15 @@ def test_insert_if_absent_twice_inserts_nothing(spark, root):
 def test_scan_reads_only_named_partitions(spark, root):
     plan = djobs.scan_regions(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "storage_region" in plan
+
+
+def test_versions_by_id_and_region_keep_rows_restored_in_two_regions(spark):
+    ops = spark.createDataFrame(
+        [("I", "u1", "US", "t", "a@x"), ("I", "u1", "EU", "t", "b@x"), ("D", "u2", "US", "t", None)],
+        "op string, id string, region_code string, tenant_id string, email string",
+    )
+    for name, kind in (("full_name", "string"), ("ssn", "string"), ("national_id_number", "bigint")):
+        ops = ops.withColumn(name, F.lit(None).cast(kind))
+    feed = history.as_change_feed(ops, F.lit("2025-06-01").cast("timestamp"), 1)
+    got = history.version_rows(feed, ("id", "region_code")).collect()
+    assert sorted((r.id, r.region_code, r.valid_to) for r in got) == [("u1", "EU", None), ("u1", "US", None)]

@@ -62,3 +62,11 @@ def test_rounded_share_halves_up(spark):
     df = spark.createDataFrame([(1, 8), (1, 200), (1, 3), (0, 0), (2, 3)], "p long, t long")
     got = [r[0] for r in df.select(reports.rounded_share(F.col("p"), F.col("t"))).collect()]
     assert got == [13, 1, 33, 0, 67]
+
+
+def test_every_console_read_adds_an_event_to_one_log(spark, root):
+    rjobs.governed_table_read(spark, root)
+    before = spark.read.parquet(rjobs.console_log(spark)).count()
+    rjobs.governed_table_read(spark, root)
+    log = spark.read.parquet(rjobs.console_log(spark))
+    assert log.count() == before + 1 and {r.event_type for r in log.collect()} == {"READ"}
