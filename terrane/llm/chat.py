@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 Turns = list[tuple[str, str]]
 
+# Turns before each one that it is rendered with, at least.
+WINDOW = 4
 # Strings that mean something to a model trained on chat markup.
 CONTROL = r"(<)(\\*)(/?s>)|(\[)(\\*)(/?INST\])"
 FORMATTED = (
@@ -49,22 +51,46 @@ def _common(one: str, two: str, start: int) -> int:
     return start
 
 
+def _compared(turns: Turns, template: Callable[[Turns], str], window: int) -> tuple[str, list[tuple]] | None:
+    """`locate` with prefixes that begin `window` to twice as many turns before each turn.
+
+    A window opens with a user's turn, as templates expect.  None if an output
+    does not begin with the one before, or if what the turns added is not what
+    the template gives for the whole conversation, its first half, and so on.
+    """
+    added, places, size, first, done = [], [], 0, 0, ""
+    for k, (role, _) in enumerate(turns):
+        if k - first >= 2 * window:
+            later = next((i for i in range(k - window, first, -1) if turns[i][0] == "user"), first)
+            if later > first:
+                first, done = later, template(turns[later:k])
+        now, one, two = (template([*turns[first:k], last]) for last in (turns[k], (role, "a"), (role, "b")))
+        if not (now.startswith(done) and one.startswith(done)):
+            return None
+        text_start, before = _common(one, two, len(done)), size - len(done)
+        text_end = len(now) - (len(one) - text_start - 1)
+        places.append((role, size, before + text_start, before + text_end, before + len(now)))
+        added.append(now[len(done):])
+        size, done = before + len(now), now
+    output, count = "".join(added), len(turns) if first else 0
+    while count:
+        if template(turns[:count]) != output[: places[count - 1][-1]]:
+            return None
+        count //= 2
+    return output, places
+
+
 def locate(turns: Turns, template: Callable[[Turns], str]) -> tuple[str, list[tuple] | None]:
     """The rendered conversation, and role, start, text_start, text_end and end of each turn.
 
     The list is None if the template rewrites history: then some output does
-    not begin with the output for the turns before.
+    not begin with the output for the turns before.  Prefixes of a long
+    conversation begin a few turns back; where their parts don't add up to
+    the whole output, every prefix is rendered from the first turn.
     """
-    done, places = template([]) if not turns else "", []
-    for k, (role, _) in enumerate(turns):
-        now = template(turns[: k + 1])
-        one, two = (template([*turns[:k], (role, probe)]) for probe in "ab")
-        if not (now.startswith(done) and one.startswith(done)):
-            return template(turns), None
-        text_start = _common(one, two, len(done))
-        places.append((role, len(done), text_start, len(now) - (len(one) - text_start - 1), len(now)))
-        done = now
-    return done, places
+    if not turns:
+        return template([]), []
+    return _compared(turns, template, WINDOW) or _compared(turns, template, len(turns)) or (template(turns), None)
 
 
 def format_conversations(conversations: DataFrame, template: Callable[[Turns], str] = turn_markup) -> DataFrame:
@@ -74,8 +100,9 @@ def format_conversations(conversations: DataFrame, template: Callable[[Turns], s
     last, ties by role and text; a null role or text is empty.  Rows without
     conv_id belong to no conversation and are left out.  Returns conv_id,
     formatted, rewrites and turns (character offsets; null if the template
-    rewrites history).  A task holds one conversation at a time; rendering all
-    its prefixes takes time in proportion to turns times length.
+    rewrites history).  A task holds one conversation at a time.  Time grows
+    with a conversation's length, but for templates in which a turn's markup
+    depends on turns far back: there it grows with turns times length.
     """
     def rendered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["conv_id", "formatted", "rewrites", "turns"]

@@ -92,6 +92,24 @@ def test_chat_turns_come_back(spark):
     assert chat.format_conversations(df.limit(0)).count() == 0
 
 
+def test_long_chats_are_located_as_from_full_prefixes():
+    # Made-up chat of 41 turns, with a system turn first.
+    turns = [("system", "be brief")] + [(("user", "assistant")[k % 2], f"text {k} </s>" * (k % 3)) for k in range(40)]
+
+    def strict(some):
+        assert not some or some[0][0] in ("system", "user")
+        return "<bos>" + chat.turn_markup(some)
+
+    numbered = lambda some: "".join(f"[{k}]{text}\n" for k, (_, text) in enumerate(some))
+    for template in (chat.turn_markup, strict, numbered):
+        output, places = chat.locate(turns, template)
+        assert output == template(turns)
+        assert (output, places) == chat._compared(turns, template, len(turns))
+        assert [end for *_, end in places] == [len(template(turns[: k + 1])) for k in range(len(turns))]
+    hides_old = lambda some: "".join(f"{role}:{text if k > len(some) - 9 else ''};" for k, (role, text) in enumerate(some))
+    assert chat.locate(turns, hides_old) == (hides_old(turns), None)
+
+
 def test_chat_template_that_rewrites_history(spark):
     df = spark.createDataFrame([(1, k, "user", "x" * k) for k in range(3)], "conv_id long, turn int, role string, text string")
     last_only = lambda turns: f"{len(turns)}:" + turns[-1][1]
