@@ -5,7 +5,8 @@ of characters to tags in each line, smoothed with a Gaussian over its
 neighbours, separates dense from sparse stretches at one standard deviation.
 The regions (an article, a main part, or else a plain container) that hold the
 dense lines are the content, and all their lines count, short ones too.  Parts
-that name themselves as menus, adverts, comments and the like never do.
+that name themselves as menus, adverts, comments and the like don't, unless the
+page's text lies in them: names also tell of layouts and topics.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ LABELS = frozenset(
 )
 # These mark a part only outside an article, whose own header holds its headline.
 OUTER_LABELS = frozenset({"header", "masthead", "topbar"})
+# Names that tell what a part has or is about, not what it is.
+QUALIFIED = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag|topic)[-_]\S*")
 UNFINISHED = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 SPREAD = 1.0
 
@@ -47,6 +50,7 @@ class _Element:
     apart: bool
     article: bool
     region: int
+    label: int
 
 
 @dataclass
@@ -54,6 +58,7 @@ class _Line:
     region: int
     article: bool
     apart: bool
+    label: int
     parts: list[str] = field(default_factory=list)
     tags: int = 1
     text: str = ""
@@ -64,14 +69,17 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", False, False, 0)]
+        self.open = [_Element("", False, False, 0, 0)]
         self.regions = 0
+        # For each labelled part the one around it, and whether it counts; part 0 is the page.
+        self.around = [0]
+        self.counts = [False]
         self.lines: list[_Line] = []
         self._break()
 
     def _break(self) -> None:
         top = self.open[-1]
-        self.lines.append(_Line(top.region, top.article, top.apart))
+        self.lines.append(_Line(top.region, top.article, top.apart, top.label))
 
     def _close(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
@@ -90,16 +98,26 @@ class _Lines(HTMLParser):
         if tag not in INLINE and self.open[-1].tag != "":
             self._close_paragraph(tag)
         above = self.open[-1]
-        named = {w for k, v in attrs if k in ("class", "id", "role") for w in re.split(r"[^a-z]+", (v or "").lower())}
-        outer = not above.article and (tag == "header" or named & OUTER_LABELS)
-        article = above.article or tag in ("article", "main") or "main" in named
+        names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
+        named = set(re.split(r"[^a-z]+", QUALIFIED.sub("", names))) if names else set()
+        main = tag == "main" or ("role", "main") in attrs
+        label = above.label
+        if main:
+            while label:
+                self.counts[label], label = False, self.around[label]
+            label = above.label
+        elif tag not in ("html", "body", "article") and (named & LABELS or not above.article and named & OUTER_LABELS):
+            self.around.append(label)
+            self.counts.append(True)
+            label = len(self.around) - 1
+        article = above.article or main or tag == "article" or "main" in named and label == above.label
         region = above.region
         if tag not in INLINE and not above.article and tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li"):
             self.regions += 1
             region = self.regions
-        apart = above.apart or tag in APART or bool(outer) or (tag not in ("html", "body") and bool(named & LABELS))
-        self.open.append(_Element(tag, apart, article, region))
-        if tag not in INLINE or apart != above.apart:
+        apart = above.apart or tag in APART or tag == "header" and not above.article
+        self.open.append(_Element(tag, apart, article, region, label))
+        if tag not in INLINE or (apart, label) != (above.apart, above.label):
             self._break()
 
     def _close_paragraph(self, tag: str) -> None:
@@ -114,22 +132,46 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
-        apart = self.open[-1].apart
+        before = self.open[-1]
         self._close(tag)
-        if tag not in INLINE or apart != self.open[-1].apart:
+        if tag not in INLINE or (before.apart, before.label) != (self.open[-1].apart, self.open[-1].label):
             self._break()
 
     def handle_data(self, data: str) -> None:
         self.lines[-1].parts.append(data)
 
 
-def _dense(lines: list[_Line]) -> np.ndarray:
-    """Lines whose smoothed text-to-tag ratio reaches one standard deviation."""
+def _dense(lines: list[_Line]) -> tuple[np.ndarray, np.ndarray]:
+    """Lines whose smoothed text-to-tag ratio reaches one standard deviation, and those whose own does too."""
     ratio = np.array([len(line.text) / line.tags for line in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * SPREAD**2))
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), kernel / kernel.sum(), "valid")
-    return smooth >= smooth.std()
+    dense = smooth >= smooth.std()
+    return dense, dense & (ratio >= smooth.std())
+
+
+def _set_labelled_apart(page: _Lines, lines: list[_Line], solid: np.ndarray) -> None:
+    """Set labelled parts apart, but for those around the page's text.
+
+    That text is the longest of the articles' and dense lines with the fewest
+    labelled parts around them.
+    """
+    depth = [0]
+    for around, counts in zip(page.around[1:], page.counts[1:]):
+        depth.append(depth[around] + counts)
+    own = [k for k, line in enumerate(lines) if not line.apart]
+    own = [k for k in own if solid[k] or lines[k].article] or own
+    if not own:
+        return
+    label = min((lines[k] for k in own), key=lambda line: (depth[line.label], -len(line.text))).label
+    while label:
+        page.counts[label], label = False, page.around[label]
+    apart = [False]
+    for around, counts in zip(page.around[1:], page.counts[1:]):
+        apart.append(apart[around] or counts)
+    for line in lines:
+        line.apart = line.apart or apart[line.label]
 
 
 def main_text(html: str | None) -> str:
@@ -142,12 +184,15 @@ def main_text(html: str | None) -> str:
         line.text = " ".join("".join(line.parts).split())
         if line.text:
             lines.append(line)
+    if not lines:
+        return ""
+    dense, solid = _dense(lines)
+    _set_labelled_apart(parser, lines, solid)
     own = [k for k, line in enumerate(lines) if not line.apart]
     if any(lines[k].article for k in own):
         own = [k for k in own if lines[k].article]
     if not own:
         return ""
-    dense = _dense(lines)
     regions = {lines[k].region for k in own if dense[k]}
     if not regions:
         regions = {max((lines[k] for k in own), key=lambda line: len(line.text)).region}

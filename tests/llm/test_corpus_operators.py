@@ -294,6 +294,10 @@ def test_normalised_members_open_alone():
     ("<header><h1>Site</h1></header><div class='cookie-notice'>ok?</div><div><p>" + "word " * 60 + "<p>Short.</div>"
      "<div id=sidebar>side</div><section class=comments><article>nice</article></section>", "word " * 60 + "Short."),
     ("<script>var t='</p>'</script><article><p>a</p><div class='ad'>buy</div><form>mail</form><p>b</p></article>", "a b"),
+    ("<div id='content' class='has-sidebar'><p>" + "word " * 60 + "</p><div class='sidebar'>side</div></div>", ("word " * 60).strip()),
+    ("<div class='sidebar-right'><h1>T</h1><p>" + "word " * 60 + "<p>b<div class='comments'>" + "no " * 90 + "</div></div>", "T " + "word " * 60 + "b"),
+    ("<div class='ad'>" + "buy " * 60 + "</div><article class='post category-social'><h1>T</h1><p>a</article>", "T a"),
+    ("<div class='sidebar-left'><main><p>a</main></div><div class='comments'><article>" + "no " * 90 + "</article></div>", "a"),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
