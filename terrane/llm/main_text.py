@@ -3,8 +3,8 @@
 A streaming parser turns a page into lines, one per block of text.  The ratio
 of characters to tags in each line, smoothed with a Gaussian over its
 neighbours, separates dense from sparse stretches at one standard deviation.
-The regions (an article, a main part, or else a plain container) that hold the
-dense lines are the content, and all their lines count, short ones too.  Parts
+The smallest container (an article, a main part, or else a plain one) that
+covers the dense lines is the content, and all its lines count, short ones too.  Parts
 that name themselves as menus, adverts, comments and the like don't, unless the
 page's text lies in them: names also tell of layouts and topics.
 """
@@ -38,6 +38,11 @@ LABELS = frozenset(
 )
 # These mark a part only outside an article, whose own header holds its headline.
 OUTER_LABELS = frozenset({"header", "masthead", "topbar"})
+# Blocks that are parts of a text; table cells may hold a whole one.
+TEXT_PARTS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption address table caption thead tbody tfoot "
+    "tr".split()
+)
 # Names that tell what a part has or is about, not what it is.
 QUALIFIED = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag|topic)[-_]\S*")
 UNFINISHED = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
@@ -70,7 +75,8 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [_Element("", False, False, 0, 0)]
-        self.regions = 0
+        # For each region the one around it; region 0 is the page.
+        self.regions = [0]
         # For each labelled part the one around it, and whether it counts; part 0 is the page.
         self.around = [0]
         self.counts = [False]
@@ -112,9 +118,9 @@ class _Lines(HTMLParser):
             label = len(self.around) - 1
         article = above.article or main or tag == "article" or "main" in named and label == above.label
         region = above.region
-        if tag not in INLINE and not above.article and tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li"):
-            self.regions += 1
-            region = self.regions
+        if tag not in INLINE and not above.article and tag not in TEXT_PARTS:
+            self.regions.append(region)
+            region = len(self.regions) - 1
         apart = above.apart or tag in APART or tag == "header" and not above.article
         self.open.append(_Element(tag, apart, article, region, label))
         if tag not in INLINE or (apart, label) != (above.apart, above.label):
@@ -174,6 +180,18 @@ def _set_labelled_apart(page: _Lines, lines: list[_Line], solid: np.ndarray) ->
         line.apart = line.apart or apart[line.label]
 
 
+def _covered(around: list[int], found: set[int]) -> list[bool]:
+    """For each region, whether it lies in the smallest one that covers all those found."""
+    top = found.pop()
+    for other in found:
+        while top != other:
+            top, other = (around[top], other) if top > other else (top, around[other])
+    inside = [top == 0]
+    for k in range(1, len(around)):
+        inside.append(k == top or inside[around[k]])
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, its blocks joined by a space; empty if there is none."""
     parser = _Lines()
@@ -193,10 +211,11 @@ def main_text(html: str | None) -> str:
         own = [k for k in own if lines[k].article]
     if not own:
         return ""
-    regions = {lines[k].region for k in own if dense[k]}
-    if not regions:
-        regions = {max((lines[k] for k in own), key=lambda line: len(line.text)).region}
-    return " ".join(lines[k].text for k in own if lines[k].region in regions)
+    found = {lines[k].region for k in own if dense[k]}
+    if not found:
+        found = {max((lines[k] for k in own), key=lambda line: len(line.text)).region}
+    inside = _covered(parser.regions, found)
+    return " ".join(lines[k].text for k in own if inside[lines[k].region])
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -303,6 +303,14 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+def test_main_text_keeps_nested_parts():
+    long, items = "<p>" + "word " * 120 + "</p>", [f"i{k}" for k in range(12)]
+    for outer, inner in (("ul", "li"), ("table", "tr"), ("blockquote", "p"), ("section", "div")):
+        nested = f"<{outer}>" + "".join(f"<{inner}>{item}</{inner}>" for item in items) + f"</{outer}>"
+        page = f"<div>{'<p>Site</p>' * 5}</div><div>{long}{nested}<div>{long}</div></div>"
+        assert main_text.main_text(page).split()[-252:] == ["word"] * 120 + items + ["word"] * 120
+
+
 def test_whole_table_queries_on_odd_rows(spark, odd_root):
     for query in (queries.page_main_text, queries.document_quality, queries.document_language, queries.quality_rules):
         table = "pages" if query is queries.page_main_text else "documents"
