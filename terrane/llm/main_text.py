@@ -4,8 +4,9 @@ A streaming parser turns a page into lines, one per block of text.  The ratio
 of characters to tags in each line, smoothed with a Gaussian over its
 neighbours, separates dense from sparse stretches at one standard deviation.
 The smallest container (an article, a main part, or else a plain one) that
-covers the dense lines is the content, and all its lines count, short ones too.  Parts
-that name themselves as menus, adverts, comments and the like don't, unless the
+covers the dense lines is the content, and all its lines count, short ones too.
+If articles hold most of the dense text, only their lines count.  Parts that
+name themselves as menus, adverts, comments and the like don't, unless the
 page's text lies in them: names also tell of layouts and topics.
 """
 
@@ -207,10 +208,12 @@ def main_text(html: str | None) -> str:
     dense, solid = _dense(lines)
     _set_labelled_apart(parser, lines, solid)
     own = [k for k, line in enumerate(lines) if not line.apart]
-    if any(lines[k].article for k in own):
-        own = [k for k in own if lines[k].article]
     if not own:
         return ""
+    in_articles = [k for k in own if lines[k].article]
+    size = lambda some: sum(len(lines[k].text) for k in some if dense[k])
+    if in_articles and 2 * size(in_articles) >= size(own):
+        own = in_articles
     found = {lines[k].region for k in own if dense[k]}
     if not found:
         found = {max((lines[k] for k in own), key=lambda line: len(line.text)).region}

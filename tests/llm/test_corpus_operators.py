@@ -311,6 +311,13 @@ def test_main_text_keeps_nested_parts():
         assert main_text.main_text(page).split()[-252:] == ["word"] * 120 + items + ["word"] * 120
 
 
+def test_main_text_outside_a_small_article():
+    long = "<p>" + "word " * 120 + "</p>"
+    page = f"<div>{long * 3}</div><div><article><p>Read this too</p></article></div>"
+    assert main_text.main_text(page).split()[:360] == ["word"] * 360
+    assert main_text.main_text(f"<p>Site</p><article><h1>T</h1>{long}</article><p>End</p>").split() == ["T"] + ["word"] * 120
+
+
 def test_whole_table_queries_on_odd_rows(spark, odd_root):
     for query in (queries.page_main_text, queries.document_quality, queries.document_language, queries.quality_rules):
         table = "pages" if query is queries.page_main_text else "documents"
