@@ -26,7 +26,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the corpus names; texts without letters go."""
+    """Documents in a language that the corpus names; texts without letters or mostly in other scripts go."""
     named = document_languages(docs, train_languages(docs))
     return named.where(F.col("language.lang_pred") != UNKNOWN).select(docs.columns)
 

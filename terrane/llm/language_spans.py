@@ -4,6 +4,7 @@ The script of a word's letters narrows the candidate languages.  Each
 candidate scores the word by its letter triples, and the best path through all
 words (Viterbi), which pays a penalty for every switch, labels spans of
 mixed-language text.  A document's language is the one with the most letters.
+Words in a script that no learned language uses are of unknown language.
 """
 
 from __future__ import annotations
@@ -77,14 +78,15 @@ class LanguageModel:
     chances: np.ndarray
     scripts: np.ndarray
 
-    def word_scores(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end of each word, and its score in every language."""
+    def word_scores(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of each word, whether a language uses its script, and its score in every language."""
         starts, ends, script, cells = _words(text)
         if not len(starts):
-            return starts, ends, np.zeros((0, len(self.languages)), np.float32)
+            return starts, ends, np.zeros(0, bool), np.zeros((0, len(self.languages)), np.float32)
         lengths = ends - starts
         sums = np.add.reduceat(self.chances[cells], np.cumsum(lengths) - lengths)
-        return starts, ends, np.where(self.scripts[script], sums, np.float32(OUT_OF_SCRIPT))
+        usual = self.scripts[script]
+        return starts, ends, usual.any(axis=1), np.where(usual, sums, np.float32(OUT_OF_SCRIPT))
 
 
 def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -175,22 +177,26 @@ def _spans(starts: np.ndarray, ends: np.ndarray, path: np.ndarray, languages: tu
 
 def _labelled(texts: list[str | None], model: LanguageModel) -> Iterator[tuple[str, float, list[dict]]]:
     scored = [model.word_scores(text) for text in texts]
-    for (starts, ends, _), path in zip(scored, best_paths([s for _, _, s in scored])):
-        if len(path) == 0:
-            yield UNKNOWN, 0.0, []
-            continue
-        letters = np.bincount(path, ends - starts, len(model.languages))
-        yield model.languages[letters.argmax()], letters.max() / letters.sum(), _spans(starts, ends, path, model.languages)
+    names = (*model.languages, UNKNOWN)
+    for (starts, ends, known, _), path in zip(scored, best_paths([s for *_, s in scored])):
+        path = np.where(known, path, len(model.languages))
+        letters = np.bincount(path, ends - starts, len(names))
+        every, letters = letters.sum(), letters[:-1]
+        if not known.any() or 2 * letters.sum() < every:
+            yield UNKNOWN, 0.0, _spans(starts, ends, path, names)
+        else:
+            yield names[letters.argmax()], letters.max() / every, _spans(starts, ends, path, names)
 
 
 def document_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`docs` with a column `language`: lang_pred, score and spans, from the text alone.
 
     lang_pred is the language of most letters and score its share of them;
-    spans give start, end (characters of the text) and lang.  A null text, one
-    without a letter, and any text if the model knows no language are `und`
-    with score 0 and no spans.  All columns stay; one named `language` is
-    replaced.
+    spans give start, end (characters of the text) and lang.  Words in a script
+    that no language of the model uses are spans of `und`; a text with most of
+    its letters in these is `und` with score 0.  So are a null text, one
+    without a letter, and any text if the model knows no language, without
+    spans.  All columns stay; one named `language` is replaced.
     """
     def labelled(texts: pd.Series) -> pd.DataFrame:
         rows, held, words = [], [], 0

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from terrane.llm import (
     boosted_quality, chat, language_spans, main_text, mixing, near_duplicates, packing, queries, rule_ledger,
     vector_graph, warc,
@@ -252,6 +253,20 @@ def test_languages_by_script_and_path(spark, docs, no_docs):
     assert {r.language.lang_pred for r in language_spans.document_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_languages_in_scripts_never_learned(spark):
+    rows = [("the and of that with from", "en"), ("der und nicht mit eine ich", "de")] * 9
+    texts = ["это как что для они", "的是不了人我在有", "the and это как что для они", "the and of that with это", "the and of that"]
+    df = spark.createDataFrame([(*row, -1) for row in rows] + [(t, None, k) for k, t in enumerate(texts)], "text string, lang string, doc_id long")
+    model = language_spans.train_languages(df)
+    named = language_spans.document_languages(df.where("doc_id >= 0"), model)
+    got = [r.language for r in named.orderBy("doc_id").collect()]
+    assert [r.lang_pred for r in got] == ["und", "und", "und", "en", "en"]
+    assert [r.score for r in got] == [0, 0, 0, pytest.approx(16 / 19), 1]
+    assert [s.lang for s in got[3].spans] == ["en", "und"]
+    kept = corpus_pipeline.known_languages(spark, df, "").where("doc_id >= 0")
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4]
+
+
 def test_best_paths_equal_full_search():
     rng = np.random.default_rng(5)
     scores = [rng.normal(size=(n, 3)).astype(np.float32) * 4 for n in (0, 1, 5, 7, 7)]
