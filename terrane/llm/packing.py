@@ -5,7 +5,8 @@ cardinality and rounded up to the largest of their group, which leaves few
 sizes.  Configurations of those sizes are built one after another, each the
 fullest that starts with the largest size left, and used as often as the
 counts allow.  The actual documents then take the places of their sizes, and
-the small ones go where they fit best.
+the small ones go where they fit best.  Pieces of long documents that fill a
+sequence are not packed with others, so each document adds one length at most.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
+from terrane.llm.tables import written
+from terrane.session import run_dir
+
 CAPACITY = 2048
 SIZES = 512
 # Documents packed together in one task; more groups than that leave a few
@@ -155,7 +159,10 @@ def packed_pieces(docs: DataFrame, ranks_file: str | None = None, capacity: int
     repeat a doc_id are packed as rows of their own.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    groups = -(-docs.count() // GROUP_DOCUMENTS) or 1
+    pieces = token_pieces(docs, ranks_file, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = written(pieces, f"{run_dir(docs.sparkSession, 'packing')}/pieces")
+    full, parts = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
+    groups = -(-parts.count() // GROUP_DOCUMENTS) or 1
 
     def packed(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["doc_id", "piece", "ids_crc32"], ignore_index=True)
@@ -163,6 +170,8 @@ def packed_pieces(docs: DataFrame, ranks_file: str | None = None, capacity: int
         first = int(frame["pack_group"].iloc[0]) << 32
         return frame.assign(sequence_id=first + where, offset=offset).drop(columns="pack_group")
 
-    pieces = token_pieces(docs, ranks_file, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
-    return pieces.withColumn("pack_group", group).groupBy("pack_group").applyInPandas(packed, PACKED)
+    together = parts.withColumn("pack_group", group).groupBy("pack_group").applyInPandas(packed, PACKED)
+    # Their numbers follow those of all groups.
+    number = F.monotonically_increasing_id() + F.lit(groups << 32)
+    return together.unionByName(full.withColumns({"sequence_id": number, "offset": F.lit(0).cast("long")}))

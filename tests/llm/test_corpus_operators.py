@@ -224,6 +224,15 @@ def test_packing_round_trip(spark, docs, no_docs):
     assert packing.packed_pieces(docs).count() >= len(ODD) and packing.packed_pieces(no_docs).count() == 0
 
 
+def test_full_pieces_are_packed_outside_groups(spark):
+    df = spark.createDataFrame([(k, "a " * 3000 * k) for k in range(6)], "doc_id long, text string").repartition(3)
+    got = packing.packed_pieces(df).collect()
+    full, parts = [r for r in got if r.length == 2048], [r for r in got if r.length < 2048]
+    assert len(parts) == len({r.doc_id for r in parts}) == 6 and len(full) == 1 + 2 + 4 + 5 + 7
+    assert len({r.sequence_id for r in full}) == len(full) and {r.offset for r in full} == {0}
+    assert not {r.sequence_id >> 32 for r in full} & {r.sequence_id >> 32 for r in parts}
+
+
 def test_packing_is_tight():
     rng = np.random.default_rng(1)
     for lengths in (rng.integers(1, 2049, 20_000), np.full(100, 1025), np.array([2048, 1]), np.full(999, 683), np.array([], int)):
