@@ -80,20 +80,26 @@ def _compared(turns: Turns, template: Callable[[Turns], str], window: int) -> tu
     return output, places
 
 
-def locate(turns: Turns, template: Callable[[Turns], str]) -> tuple[str, list[tuple] | None]:
+def locate(
+    turns: Turns, template: Callable[[Turns], str], turn_local: bool = False
+) -> tuple[str, list[tuple] | None]:
     """The rendered conversation, and role, start, text_start, text_end and end of each turn.
 
     The list is None if the template rewrites history: then some output does
-    not begin with the output for the turns before.  Prefixes of a long
-    conversation begin a few turns back; where their parts don't add up to
-    the whole output, every prefix is rendered from the first turn.
+    not begin with the output for the turns before.  Every prefix is rendered
+    from the first turn, unless the caller declares the template `turn_local`:
+    a turn's markup then depends on a few turns before it at most, and prefixes
+    of a long conversation begin there.
     """
     if not turns:
         return template([]), []
-    return _compared(turns, template, WINDOW) or _compared(turns, template, len(turns)) or (template(turns), None)
+    short = _compared(turns, template, WINDOW) if turn_local else None
+    return short or _compared(turns, template, len(turns)) or (template(turns), None)
 
 
-def format_conversations(conversations: DataFrame, template: Callable[[Turns], str] = turn_markup) -> DataFrame:
+def format_conversations(
+    conversations: DataFrame, template: Callable[[Turns], str] = turn_markup, turn_local: bool = False
+) -> DataFrame:
     """Render every conversation and locate its turns.
 
     Takes conv_id, turn, role and text.  Turns go by number, those without one
@@ -101,15 +107,17 @@ def format_conversations(conversations: DataFrame, template: Callable[[Turns], s
     conv_id belong to no conversation and are left out.  Returns conv_id,
     formatted, rewrites and turns (character offsets; null if the template
     rewrites history).  A task holds one conversation at a time.  Time grows
-    with a conversation's length, but for templates in which a turn's markup
-    depends on turns far back: there it grows with turns times length.
+    with turns times length, but only with length for templates that are
+    `turn_local` (see `locate`), as turn_markup is.
     """
+    turn_local = turn_local or template is turn_markup
+
     def rendered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["conv_id", "formatted", "rewrites", "turns"]
         current, turns = None, []
 
         def row() -> tuple:
-            formatted, places = locate(turns, template)
+            formatted, places = locate(turns, template, turn_local)
             return current, formatted, places is None, places
 
         for frame in frames:

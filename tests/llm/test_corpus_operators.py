@@ -103,12 +103,14 @@ def test_long_chats_are_located_as_from_full_prefixes():
 
     numbered = lambda some: "".join(f"[{k}]{text}\n" for k, (_, text) in enumerate(some))
     for template in (chat.turn_markup, strict, numbered):
-        output, places = chat.locate(turns, template)
-        assert output == template(turns)
+        output, places = chat.locate(turns, template, turn_local=True)
+        assert output == template(turns) and chat.locate(turns, template) == (output, places)
         assert (output, places) == chat._compared(turns, template, len(turns))
         assert [end for *_, end in places] == [len(template(turns[: k + 1])) for k in range(len(turns))]
     hides_old = lambda some: "".join(f"{role}:{text if k > len(some) - 9 else ''};" for k, (role, text) in enumerate(some))
-    assert chat.locate(turns, hides_old) == (hides_old(turns), None)
+    assert chat.locate(turns, hides_old) == chat.locate(turns, hides_old, turn_local=True) == (hides_old(turns), None)
+    for_a_while = lambda some: chat.turn_markup(some).replace("text", "TEXT" if 21 <= len(some) <= 30 else "text")
+    assert chat.locate(turns, for_a_while) == (for_a_while(turns), None)
 
 
 def test_chat_template_that_rewrites_history(spark):
