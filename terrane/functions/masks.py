@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from terrane.functions.json_text import json_object
+
 MASKED_TEXT = "***MASKED***"
 # Padding of the SSN mask: '***-**-' then the last four characters.
 SSN_PAD = "***-**-"
@@ -113,6 +115,4 @@ def json_keys(col, keys: Sequence[str], replacement: str = MASKED_TEXT) -> Colum
         parsed,
         lambda k, v: F.when(k.isin(*keys), F.parse_json(F.lit(f'"{replacement}"'))).otherwise(v),
     )
-    # Alone the parser accepts text after the object; inside brackets it must be the only element.
-    whole = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<variant>")) == 1
-    return F.when(parsed.isNull() | ~F.coalesce(whole, F.lit(False)), c).otherwise(F.to_json(replaced))
+    return F.when(parsed.isNull() | json_object(c).isNull(), c).otherwise(F.to_json(replaced))

@@ -255,6 +255,14 @@ def tenants_by_region(projects: DataFrame) -> DataFrame:
     return projects.select("tenant_id", F.explode(regions).alias("region")).distinct()
 
 
+def active_keys(keys: DataFrame, projects: DataFrame) -> DataFrame:
+    """Every active API key with its project's company and owner, newest first within a company."""
+    owners = projects.select(F.col("id").alias("project_id"), "company_name", "developer_id")
+    return keys.where(F.col("status") == "Active").join(owners, "project_id", "left").select(
+        "id", "project_id", "company_name", "developer_id", "name", "key_type", "created_at", "last_used_at"
+    ).orderBy(F.col("company_name").asc_nulls_last(), F.col("created_at").desc(), F.col("id").asc())
+
+
 def registry_listing(projects: DataFrame) -> DataFrame:
     """Tenants with tokenization on, newest first."""
     return (

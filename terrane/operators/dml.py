@@ -90,7 +90,7 @@ def with_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
 
 
 # Pattern of policy table and column names.
-NAME_PATTERN = "^[a-z][a-z0-9_]*$"
+NAME_PATTERN = r"^[a-z][a-z0-9_]*\z"
 FPE_TYPES = ("FF1_NUMERIC", "FF1_ALPHA", "IP_PSEUDONYM")
 
 

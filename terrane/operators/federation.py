@@ -63,3 +63,33 @@ def federated_region_breakdown(sources: Mapping[str, DataFrame], allow_partial:
         )
         .orderBy(F.col("global_user_count").desc(), F.col("tenant_id").asc())
     )
+
+
+def regional_engagement(users: DataFrame, posts: DataFrame, likes: DataFrame) -> DataFrame:
+    """Users, posts and likes per tenant inside one region.
+
+    A post or like belongs to the tenant of its author's row in this region.
+    It is counted per author first, so copies of a user row multiply nothing
+    and a busy author's rows shrink to one before the join.
+    """
+    author = [F.col("user_region_code").alias("region_code"), F.col("user_id").alias("id")]
+    made = posts.select(*author, F.lit(1).alias("post"), F.lit(0).alias("like")).unionByName(
+        likes.select(*author, F.lit(0).alias("post"), F.lit(1).alias("like"))
+    ).groupBy("region_code", "id").agg(F.sum("post").alias("posts"), F.sum("like").alias("likes"))
+    people = users.select("region_code", "id", "tenant_id").dropDuplicates(["region_code", "id"])
+    return people.join(made, ["region_code", "id"], "left").groupBy("tenant_id").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("posts").alias("posts"), F.sum("likes").alias("likes")
+    )
+
+
+def federated_engagement(
+    users: Mapping[str, DataFrame], posts: Mapping[str, DataFrame], likes: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Users, posts and likes per tenant over all regions; only totals per tenant leave a region.
+
+    A region that lacks one of its tables fails the job.
+    """
+    shared = [dict(require_sources(tables)) for tables in (users, posts, likes)]
+    totals = union_regions(regional_engagement(*(tables[region] for tables in shared)) for region in STORAGE_REGIONS)
+    count = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("users", "posts", "likes")]
+    return totals.groupBy("tenant_id").agg(*count)

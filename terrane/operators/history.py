@@ -4,8 +4,8 @@ A version is a row image with a half-open period [valid_from, valid_to);
 valid_to NULL means still current.  Versions come from the change feed ordered
 by (commit_ts, seq) within each id: the next change of an id closes the
 period the previous insert or update opened.  The ordering runs on
-range-partitioned segments (``terrane.operators.sequences``), so an id with
-a huge number of changes is spread over many tasks.  Latest-wins merges
+daily segments (``terrane.operators.sequences``), so an id with a huge
+number of changes is spread over many tasks.  Latest-wins merges
 use ``max_by`` aggregates, which combine partially before the shuffle, so a
 hot id never gathers all its changes in one place.
 """
@@ -75,6 +75,37 @@ def snapshot(versions: DataFrame, ts: Column, key: Sequence[str] = ("id", "regio
     return best.select(*key, *[F.col("_v")[c].alias(c) for c in cols])
 
 
+def version_at_event(events: DataFrame, versions: DataFrame, actor: str = "actor_id", at: str = "occurred_at") -> DataFrame:
+    """Each distinct event with the tenant, region and start of its actor's version at that moment.
+
+    Periods may overlap, and the version that started last may be closed while
+    an older one is still open, so every version open at the event competes:
+    the latest valid_from wins, then the smallest region and tenant.  Events
+    without one keep NULLs; events without an actor are left out.
+
+    The result is grouped by the event's ``id`` alone.  Grouped by the actor
+    too, it would keep the join's partitioning, and then adaptive execution
+    could not split the events of a very busy actor over many tasks.
+    """
+    columns = events.columns
+    rest = [c for c in columns if c != "id"]
+    open_at = (F.col("_from") <= F.col(at)) & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
+    states = versions.select(
+        F.col("id").alias("_actor"), F.col("tenant_id").alias("_tenant"), F.col("region_code").alias("_region"),
+        F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
+    )
+    matched = events.where(F.col(actor).isNotNull()).join(states, (F.col(actor) == F.col("_actor")) & open_at, "left")
+    found = F.struct("_tenant", "_region", "_from")
+    best = matched.groupBy("id").agg(
+        *[F.any_value(c).alias(c) for c in rest],
+        F.min_by(found, F.struct(-F.unix_micros("_from"), "_region", "_tenant")).alias("_best"),
+    )
+    return best.select(
+        *columns, F.col("_best._tenant").alias("actor_tenant_id"), F.col("_best._region").alias("actor_region_code"),
+        F.col("_best._from").alias("actor_valid_from"),
+    )
+
+
 def _differs(a: str, b: str, columns: Sequence[str]) -> Column:
     out = F.lit(False)
     for c in columns:

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrane.functions import json_text
+
 # Lag thresholds of the sync alerts, in bytes (100 MiB and 500 MiB).
 LAG_OK_BYTES = 100 * 1024 * 1024
 LAG_WARNING_BYTES = 500 * 1024 * 1024
@@ -85,8 +87,7 @@ def traffic_feed(log: DataFrame, projects: DataFrame, k: int = 20) -> DataFrame:
     newest = top_distinct(log, [F.col("occurred_at").desc(), F.col("id").desc()], ["id"], k)
     names = projects.select("tenant_id", F.col("company_name").alias("_company"))
     joined = newest.join(names, "tenant_id", "left")
-    parsed = F.try_parse_json(F.col("metadata"))
-    joined = joined.withColumn("_is_object", F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False)))
+    joined = joined.withColumn("_is_object", json_text.json_object(F.col("metadata")).isNotNull())
 
     def field(name: str, default, cast: str | None = None) -> Column:
         raw = F.get_json_object(F.col("metadata"), f"$.{name}")
@@ -107,6 +108,41 @@ def traffic_feed(log: DataFrame, projects: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+# Share of a day's requests that are at most as slow as the reported latency.
+LATENCY_SHARE = "0.95"
+
+
+def daily_usage(log: DataFrame) -> DataFrame:
+    """Per tenant and UTC day: requests, failures, acting users and the 95th percentile of latency.
+
+    Retried copies of an event count once.  Events without a tenant are a
+    group of their own.  The percentile is exact: requests are counted per
+    latency value, and running sums over the distinct values find the one at
+    position ceil(0.95 * n), so a busy tenant's requests are never sorted or
+    collected together.
+    """
+    group, value = ["tenant_id", "usage_day"], F.col("latency_ms")
+    day = F.to_date("occurred_at").alias("usage_day")
+    latency = json_text.integer_member(F.col("metadata"), "latency_ms").alias("latency_ms")
+    events = log.select("id", "tenant_id", day, (F.col("event_type") == "ERROR").alias("failed"), latency)
+    per_value = events.dropDuplicates(["id"]).groupBy(*group, "latency_ms").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("failures")
+    )
+    whole, measured = Window.partitionBy(*group), F.when(value.isNotNull(), F.col("n"))
+    so_far = whole.orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = per_value.withColumns({"_upto": F.sum(measured).over(so_far), "_all": F.sum(measured).over(whole)})
+    reached = F.col("_upto") >= F.ceil(F.lit(LATENCY_SHARE).cast("decimal(3,2)") * F.col("_all"))
+    usage = placed.groupBy(*group).agg(
+        F.sum("n").alias("requests"), F.sum("failures").alias("failed_requests"),
+        F.min(F.when(reached, value)).alias("latency_p95_ms"),
+    )
+    actors = log.select(F.col("tenant_id").alias("_tenant"), day.alias("_day"), "actor_id").groupBy("_tenant", "_day").agg(
+        F.count_distinct("actor_id").alias("actors")
+    )
+    same = F.col("tenant_id").eqNullSafe(F.col("_tenant")) & (F.col("usage_day") == F.col("_day"))
+    return usage.join(actors, same).select(*group, "requests", "failed_requests", "actors", "latency_p95_ms")
+
+
 def replication_lag(slots: DataFrame, sessions: DataFrame, head: int) -> DataFrame:
     """Lag of each sync consumer behind the change-log head, with alert and client."""
     clients = (

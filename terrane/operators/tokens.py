@@ -50,14 +50,6 @@ def shared_tokens(df: DataFrame, token_col: str, holder_cols: Sequence[str] = ("
     return counts.where(F.col("user_count") >= 2)
 
 
-def json_string_member(metadata: Column, name: str) -> Column:
-    """A top-level string member of a JSON object, else NULL."""
-    v = F.try_parse_json(metadata)
-    member = F.try_variant_get(v, f"$.{name}", "variant")
-    ok = F.schema_of_variant(v).startswith("OBJECT") & (F.schema_of_variant(member) == "STRING")
-    return F.when(ok, F.try_variant_get(v, f"$.{name}", "string"))
-
-
 def permute_ids(df: DataFrame, col: str, key: bytes, domain: int, out: str, inverse: bool = False) -> DataFrame:
     """Adds ``out``: ``col`` mapped through the keyed permutation of [0, domain) (or back)."""
     return df.withColumn(out, feistel.permute(df.sparkSession, F.col(col), key, domain, inverse))
@@ -273,3 +265,29 @@ def rotate_keys(
         F.when(F.col("key_version").isNotNull(), F.col("old_key_readable_until")).alias("old_key_readable_until"),
         F.when(F.col("key_version").isNotNull(), F.col("old_key_readable_until") <= now).alias("old_key_expired"),
     )
+
+
+def protected_projects(policies: DataFrame, projects: DataFrame, table: str, column: str) -> DataFrame:
+    """Tokenizing projects with any policy on exactly this column."""
+    named = policies.where((F.col("table_name") == table) & (F.col("column_name") == column)).select(F.col("project_id").alias("id"))
+    return projects.where(F.col("fpe_enabled")).join(named, "id", "left_semi")
+
+
+def protect_cards(payments: DataFrame, projects: DataFrame, policies: DataFrame, key, width: int = 16) -> DataFrame:
+    """Payments with their card number tokenized where the tenant's policies ask for it.
+
+    Adds ``storage_region`` (the tenant's home, US without a project),
+    ``tokenized`` (the number was replaced) and ``quarantined``: protected,
+    yet not exactly ``width`` digits, so no token can stand for it.  Such rows
+    keep their text and must not be stored with the others.
+    """
+    guarded = protected_projects(policies, projects, "payments", "card_number").select("tenant_id", F.lit(True).alias("_guarded"))
+    homes = projects.select("tenant_id", F.col("region_code").alias("_home")).join(guarded, "tenant_id", "left")
+    rows = payments.distinct().join(homes, "tenant_id", "left")
+    rows = rows.withColumn("_plain", F.when(F.col("_guarded"), F.col("card_number")))
+    done = tokenize_digits(rows, "_plain", key, width, "_token")
+    return done.select(
+        *[F.coalesce("_token", c).alias(c) if c == "card_number" else F.col(c) for c in payments.columns],
+        F.coalesce("_home", F.lit("US")).alias("storage_region"), F.col("_token").isNotNull().alias("tokenized"),
+        (F.col("_plain").isNotNull() & F.col("_token").isNull()).alias("quarantined"),
+    )

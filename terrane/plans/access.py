@@ -101,6 +101,11 @@ def tenants_by_region(spark: SparkSession, root: str) -> DataFrame:
     return access.tenants_by_region(read_table(spark, root, "projects"))
 
 
+def api_key_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Every project's active API keys with company and owner, for key reviews."""
+    return access.active_keys(read_table(spark, root, "api_keys"), read_table(spark, root, "projects"))
+
+
 def registry_listing(spark: SparkSession, root: str) -> DataFrame:
     """Tokenizing tenants, newest first."""
     return access.registry_listing(read_table(spark, root, "projects"))
@@ -183,3 +188,9 @@ SELECT u.tenant_id, p.region_pin, count(*) AS stored_rows,
 FROM app_users u JOIN projects p ON u.tenant_id = p.tenant_id
 GROUP BY u.tenant_id, p.region_pin
 """
+
+API_KEY_LISTING_SQL = """
+SELECT k.id, k.project_id, p.company_name, p.developer_id, k.name, k.key_type, k.created_at, k.last_used_at
+FROM api_keys k LEFT JOIN projects p ON p.id = k.project_id WHERE k.status = 'Active'
+ORDER BY p.company_name NULLS LAST, k.created_at DESC, k.id
+"""

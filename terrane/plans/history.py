@@ -36,6 +36,13 @@ def as_of(spark: SparkSession, root: str) -> DataFrame:
     return history.as_of(live_and_history(spark, root), F.lit(AS_OF_TS))
 
 
+def actor_at_event(spark: SparkSession, root: str) -> DataFrame:
+    """Each audit event with the tenant and region its acting user belonged to at that moment."""
+    log = read_table(spark, root, "query_log").select("id", "actor_id", "occurred_at", "tenant_id")
+    versions = read_table(spark, root, "app_users").unionByName(read_table(spark, root, "user_history"))
+    return history.version_at_event(log, versions)
+
+
 def masked_as_of(spark: SparkSession, root: str) -> DataFrame:
     """The as-of read as a masked role sees it."""
     return masking.mask_table(as_of(spark, root), masking.USERS_RULES, MASKED_ROLE)
@@ -178,3 +185,16 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY commit_ts DESC, orig
       FROM {CHANGES} WHERE region_code = origin)
 WHERE rn = 1 AND op <> 'D'
 """
+
+ACTOR_AT_EVENT_SQL = """
+WITH versions AS (SELECT * FROM app_users UNION ALL SELECT * FROM user_history),
+matched AS (
+    SELECT e.id, e.actor_id, e.occurred_at, e.tenant_id, v.tenant_id AS actor_tenant_id, v.region_code AS actor_region_code,
+           v.valid_from AS actor_valid_from,
+           row_number() OVER (PARTITION BY e.id ORDER BY v.valid_from DESC NULLS LAST, v.region_code, v.tenant_id) AS rn
+    FROM query_log e LEFT JOIN versions v
+      ON v.id = e.actor_id AND v.valid_from <= e.occurred_at AND (v.valid_to IS NULL OR v.valid_to > e.occurred_at)
+    WHERE e.actor_id IS NOT NULL
+)
+SELECT * EXCLUDE (rn) FROM matched WHERE rn = 1
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrane.context import Context
-from terrane.functions import fakes, masks
+from terrane.functions import fakes, json_text, masks
 from terrane.operators import access, masking
 from terrane.plans import sqltext as q
 from terrane.plans.access import live_and_history, with_source
@@ -100,19 +100,10 @@ NOISE_RATIO = 0.1
 NOISE_SEED = "noise-1"
 
 
-def latency_ms(metadata) -> F.Column:
-    """Top-level integer latency_ms of a JSON object, else NULL."""
-    v = F.try_parse_json(metadata)
-    member = F.try_variant_get(v, "$.latency_ms", "variant")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    is_integer = F.schema_of_variant(member) == "BIGINT"
-    return F.when(is_object & is_integer, F.try_variant_get(v, "$.latency_ms", "bigint"))
-
-
 def mask_noise(spark: SparkSession, root: str) -> DataFrame:
     """Request latencies with repeatable noise of at most ten percent."""
     log = read_table(spark, root, "query_log").select("id", "metadata").dropDuplicates(["id"])
-    with_latency = log.select("id", latency_ms(F.col("metadata")).alias("latency_ms"))
+    with_latency = log.select("id", json_text.integer_member(F.col("metadata"), "latency_ms").alias("latency_ms"))
     return with_latency.select(
         "id", "latency_ms", masks.noise("latency_ms", NOISE_RATIO, NOISE_SEED, F.col("id")).alias("latency_noisy")
     )

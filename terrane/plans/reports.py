@@ -109,6 +109,11 @@ def traffic_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def tenant_daily_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Each tenant's requests, failures, acting users and 95th percentile latency per day, the basis for billing."""
+    return reports.daily_usage(read_table(spark, root, "query_log"))
+
+
 def storage_estimate(spark: SparkSession, root: str) -> DataFrame:
     """The total storage split evenly across tenants, in human-readable units."""
     return reports.storage_estimate(read_table(spark, root, "projects"), TOTAL_STORAGE_BYTES)
@@ -317,3 +322,17 @@ ORDER BY id, region_code LIMIT 100
 TRAFFIC_SUMMARY_SQL = """
 SELECT count(*) AS total_requests, count(*) FILTER (WHERE event_type = 'ERROR') AS failed_requests FROM query_log
 """
+
+TENANT_DAILY_USAGE_SQL = """
+WITH events AS (
+    SELECT DISTINCT id, tenant_id, CAST(occurred_at AT TIME ZONE 'UTC' AS DATE) AS usage_day, event_type, actor_id,
+           CASE WHEN json_valid(metadata) AND json_type(metadata) = 'OBJECT'
+                     AND json_type(metadata, '$.latency_ms') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(metadata, '$.latency_ms') AS BIGINT) END AS latency
+    FROM query_log
+)
+SELECT tenant_id, usage_day, count(*) AS requests, count(*) FILTER (WHERE event_type = 'ERROR') AS failed_requests,
+       count(DISTINCT actor_id) AS actors,
+       list_sort(list(latency) FILTER (WHERE latency IS NOT NULL))[CAST((count(latency) * 95 + 99) // 100 AS BIGINT)] AS latency_p95_ms
+FROM events GROUP BY tenant_id, usage_day
+"""

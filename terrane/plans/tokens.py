@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrane.functions import addresses, ciphers
+from terrane.functions import addresses, ciphers, json_text
 from terrane.operators import tokens
+from terrane.session import run_dir, written
 from terrane.sources.tables import read_table
 
 # The 32 key bytes 00 01 02 ... 1f.
@@ -62,11 +63,20 @@ def shared_ssn_tokens(spark: SparkSession, root: str) -> DataFrame:
 def tokenize_cards(spark: SparkSession, root: str) -> DataFrame:
     """Card numbers found in event metadata, tokenized with the 16-digit preset."""
     log = read_table(spark, root, "query_log").select("id", "metadata").dropDuplicates(["id"])
-    cards = log.select("id", tokens.json_string_member(F.col("metadata"), "credit_card").alias("card"))
+    cards = log.select("id", json_text.string_member(F.col("metadata"), "credit_card").alias("card"))
     cards = cards.where(F.col("card").rlike(f"^[0-9]{{{CARD_WIDTH}}}\\z"))
     return cards.select("id", ciphers.digits_token(F.col("card"), TEST_KEY, CARD_WIDTH).alias("card_token"))
 
 
+def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments with protected card numbers, stored by home region; cards that no token fits are quarantined."""
+    t = {name: read_table(spark, root, name) for name in ("payments", "projects", "column_policies")}
+    routed = tokens.protect_cards(t["payments"], t["projects"], t["column_policies"], TEST_KEY, CARD_WIDTH)
+    # The cipher runs once: its outcome names the folder that a row is written to.
+    stored = written(routed, f"{run_dir(spark, 'ingest_payments')}/payments", "quarantined", "storage_region")
+    return stored.where(~F.col("quarantined")).drop("quarantined")
+
+
 def permute_ids(spark: SparkSession, root: str) -> DataFrame:
     """National ids mapped through the keyed permutation of [0, 10^9)."""
     users = _users(spark, root, "national_id_number").where(F.col("national_id_number").isNotNull())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,3 +37,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_dir(spark)}/terrane/rdd")
     return sc.getCheckpointDir()
+
+
+def written(df: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """``df`` stored at ``path`` (split by ``partitions``) and read back, so nothing is computed twice."""
+    writer = df.hint("rebalance", *partitions).write.partitionBy(*partitions) if partitions else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -60,6 +60,19 @@ SCHEMAS_DDL = {
         "slot_name string, plugin string, slot_type string, active boolean, "
         "active_pid bigint, restart_lsn bigint, confirmed_flush_lsn bigint"
     ),
+    "payments": (
+        "id string, tenant_id string, user_id string, card_number string, "
+        "amount_cents bigint, paid_at timestamp"
+    ),
+    "api_keys": (
+        "id string, project_id string, name string, key_type string, status string, "
+        "created_at timestamp, revoked_at timestamp, last_used_at timestamp"
+    ),
+    "stored_tokens": (
+        "id string, project_id string, table_name string, column_name string, "
+        "token string, key_version int, stored_at timestamp"
+    ),
+    "touched_rows": "event_id string, region_code string, user_id string",
     "asn_ranges": "ip_start bigint, ip_end bigint, asn bigint, org string, timezone string",
     "orders": (
         "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "

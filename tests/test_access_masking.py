@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrane.context import ADMIN, Context
-from terrane.functions import masks
-from terrane.operators import access, masking
+from terrane.functions import json_text, masks
+from terrane.operators import access, masking, reports
 from terrane.plans import access as ajobs
 from terrane.plans import masking as mjobs
 from oracle import assert_matches_sql
@@ -214,3 +214,25 @@ def test_accepted_and_rejected_writes_are_stored_apart(spark, scratch):
     accepted, rejected = access.split_writes(stored)
     assert [r.seq for r in accepted.collect()] == [1] and sorted(r.seq for r in rejected.collect()) == [2, 3]
     assert all("accepted=true" in path for path in accepted.select("_metadata.file_path").toPandas()["file_path"])
+
+
+# Texts that start with a JSON object but are not one, invented for the tests.
+BROKEN_METADATA = ['{"ip": "1.2.3.4", "latency_ms": 7, "credit_card": "0000111122223333"} junk',
+                   '{"ip": "1.2.3.4", "latency_ms": 7}] junk', '{"ip": "1.2.3.4", "latency_ms": 7},{}']
+
+
+def test_text_behind_a_json_object_makes_it_no_object(spark):
+    texts = spark.createDataFrame([(t,) for t in [*BROKEN_METADATA, ' {"ip": "1.2.3.4", "latency_ms": 7} ']], "metadata string")
+    column = F.col("metadata")
+    got = texts.select(json_text.string_member(column, "ip"), json_text.integer_member(column, "latency_ms"),
+                       masks.json_keys(column, ["ip"]) == column).collect()
+    assert [tuple(r) for r in got] == [(None, None, True)] * 3 + [("1.2.3.4", 7, False)]
+
+
+def test_the_feed_shows_defaults_for_metadata_that_is_no_object(spark):
+    log = spark.createDataFrame([("1", BROKEN_METADATA[0])], "id string, metadata string").withColumns(
+        {c: F.lit(None).cast("string") for c in ("event_type", "title", "description", "tenant_id", "region_code")}
+    ).withColumn("occurred_at", F.current_timestamp())
+    projects = spark.createDataFrame([], "tenant_id string, company_name string")
+    row = reports.traffic_feed(log, projects).first()
+    assert (row.ip, row.latency_ms) == ("0.0.0.0", 0)

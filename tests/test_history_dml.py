@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from terrane.operators import dml, history
 from terrane.plans import dml as djobs
 from terrane.plans import history as hjobs
+from terrane.sources.tables import schema
 from oracle import assert_matches_sql
 
 CASES = [
@@ -155,3 +156,12 @@ def test_versions_by_id_and_region_keep_rows_restored_in_two_regions(spark):
     feed = history.as_change_feed(ops, F.lit("2025-06-01").cast("timestamp"), 1)
     got = history.version_rows(feed, ("id", "region_code")).collect()
     assert sorted((r.id, r.region_code, r.valid_to) for r in got) == [("u1", "EU", None), ("u1", "US", None)]
+
+
+def test_a_name_ending_in_a_line_break_is_a_violation(spark):
+    policies = spark.createDataFrame(
+        [("1", "p", "app_users", "ssn\n", "FF1_NUMERIC"), ("2", "p", "app_users", "ssn", "FF1_NUMERIC")],
+        "id string, project_id string, table_name string, column_name string, fpe_type string")
+    none = {n: spark.createDataFrame([], schema(n)) for n in ("app_users", "likes", "posts")}
+    found = dml.check_constraints(none["app_users"], none["likes"], none["posts"], policies).collect()
+    assert [(r.check_name, r.row_key) for r in found] == [("pattern_column_name", "1")]

@@ -102,6 +102,17 @@ def test_sync_routes_moves_and_deletes(spark):
     assert len(got) == 11
 
 
+@pytest.mark.parametrize("tenant,region,gone", [(None, "US", {"user_data", "region_scoped_data"}), ("t1", None, {"region_scoped_data"})])
+def test_an_update_to_no_tenant_or_region_leaves_the_old_buckets(spark, tenant, region, gone):
+    feed = spark.createDataFrame(
+        [(1, "2025-01-01 00:00:00", "I", "u1", "t1", "US"), (2, "2025-01-02 00:00:00", "U", "u1", tenant, region)],
+        "seq long, commit_ts string, op string, id string, tenant_id string, region_code string",
+    ).withColumns({"commit_ts": F.to_timestamp("commit_ts"), "created_at": F.lit(None).cast("timestamp")})
+    sessions = spark.createDataFrame([("t1", "US", True)], "tenant_id string, region_code string, is_active boolean")
+    sent = changes.sync_changes(feed, sessions).where("seq = 2 AND op = 'D'").collect()
+    assert {r.bucket for r in sent} == gone and {(r.tenant_id, r.region_code) for r in sent} == {("t1", "US")}
+
+
 def test_live_totals_restart_keeps_counts(spark, odd_root, scratch):
     staged = os.path.join(scratch, "staged")
     feed = os.path.join(scratch, "feed")
