@@ -13,8 +13,10 @@ from terrane.llm.near_duplicates import duplicate_groups
 from terrane.llm.packing import packed_pieces
 from terrane.llm.rule_ledger import failed, rule_ledger
 from terrane.llm.tables import table
+from terrane.llm.text_probability import text_probabilities
 from terrane.llm.vector_graph import nearest_neighbours
 from terrane.llm.warc import archive_pages, normalise_archives, read_archives
+from terrane.session import run_dir
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +106,12 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, among all others."""
     vectors = table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is to a language model learned from six sevenths of them."""
+    docs = table(spark, folder, "documents")
+    scored = text_probabilities(docs, _remainder(7) != 2, run_dir(spark, "probability"))
+    return scored.select(
+        "doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
