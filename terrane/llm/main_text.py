@@ -46,7 +46,11 @@ TEXT_PARTS = frozenset(
 )
 # Names that tell what a part has or is about, not what it is.
 QUALIFIED = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag|topic)[-_]\S*")
-UNFINISHED = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
+# Headings and tables are text whatever their names say.
+NEVER_LABELLED = frozenset("html body article h1 h2 h3 h4 h5 h6 table".split())
+# In an article an id often names a section's topic; these alone still mean the readers' comments.
+COMMENT_IDS = frozenset({"comments", "disqus_thread"})
+TAG_START = re.compile(r"<[a-zA-Z/!?]")
 SPREAD = 1.0
 
 
@@ -105,7 +109,8 @@ class _Lines(HTMLParser):
         if tag not in INLINE and self.open[-1].tag != "":
             self._close_paragraph(tag)
         above = self.open[-1]
-        names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
+        names = " ".join(v.lower() for k, v in attrs if v and (
+            k in ("class", "role") or k == "id" and (not above.article or v.lower() in COMMENT_IDS)))
         named = set(re.split(r"[^a-z]+", QUALIFIED.sub("", names))) if names else set()
         main = tag == "main" or ("role", "main") in attrs
         label = above.label
@@ -113,7 +118,7 @@ class _Lines(HTMLParser):
             while label:
                 self.counts[label], label = False, self.around[label]
             label = above.label
-        elif tag not in ("html", "body", "article") and (named & LABELS or not above.article and named & OUTER_LABELS):
+        elif tag not in NEVER_LABELLED and (named & LABELS or not above.article and named & OUTER_LABELS):
             self.around.append(label)
             self.counts.append(True)
             label = len(self.around) - 1
@@ -193,10 +198,16 @@ def _covered(around: list[int], found: set[int]) -> list[bool]:
     return inside
 
 
+def finished(html: str) -> str:
+    """The page up to its last unfinished tag, which would otherwise be read again and again."""
+    cut = TAG_START.search(html, html.rfind(">") + 1)
+    return html[: cut.start()] if cut else html
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, its blocks joined by a space; empty if there is none."""
     parser = _Lines()
-    parser.feed(UNFINISHED.sub("", html or ""))
+    parser.feed(finished(html or ""))
     parser.close()
     lines = []
     for line in parser.lines:
