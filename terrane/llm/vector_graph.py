@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SHARD_VECTORS = 8192
 DEGREE = 32
-BEAM = 96
-BUILD_BEAM = 40
+BEAM = 512
+BUILD_BEAM = 24
 RELAXED = 1.2
 EXPANDED = 4
 BLOCK = 512
@@ -64,13 +64,15 @@ def beam_search(points: np.ndarray, graph: np.ndarray, entry: int, queries: np.n
     return ids
 
 
-def prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, degree: int, relaxed: float) -> np.ndarray:
-    """The robustly pruned neighbours of each owner, nearest first, from its row of candidates."""
+def prune(
+    points: np.ndarray, owners: np.ndarray, places: np.ndarray, candidates: np.ndarray, degree: int, relaxed: float
+) -> np.ndarray:
+    """The robustly pruned neighbours of each owner, seen from its place and nearest first, from its row of candidates."""
     candidates = np.where(candidates == owners[:, None], -1, candidates)
     candidates.sort(axis=1)
     candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
     group = points[candidates]
-    far = np.where(candidates >= 0, _apart(group, points[owners]), np.float32(np.inf))
+    far = np.where(candidates >= 0, _apart(group, places), np.float32(np.inf))
     kept = np.full((len(owners), degree), -1)
     rows = np.arange(len(owners))
     left = far.copy()
@@ -87,16 +89,37 @@ def prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, degree
     return kept
 
 
+def as_queries(points: np.ndarray) -> np.ndarray:
+    """The points moved to where a query of the same direction lies: no extra coordinate, the same length."""
+    moved = points.copy()
+    moved[:, -1] = 0
+    own = np.sqrt((moved**2).sum(axis=1, keepdims=True))
+    return moved * np.sqrt((points**2).sum(axis=1, keepdims=True)) / np.maximum(own, np.float32(1e-30))
+
+
 def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM) -> tuple[np.ndarray, int]:
-    """Out-neighbours of every point (-1 where there are fewer) and the node where searches start."""
+    """Out-neighbours of every point (-1 where there are fewer) and the node where searches start.
+
+    Queries lie where the extra coordinate is 0.  Where vectors differ in
+    length, hardly any point lies there, so half of each point's neighbours
+    are those that a query of its direction would look for.
+    """
+    places = [points]
+    if (np.abs(points[:, -1]) > 1e-3 * np.sqrt((points[:1] ** 2).sum())).any():
+        places.append(as_queries(points))
+
+    def pruned(owners: np.ndarray, candidates: np.ndarray, relaxed: float) -> np.ndarray:
+        share = degree // len(places)
+        return np.concatenate([prune(points, owners, p[owners], candidates, share, relaxed) for p in places], axis=1)
+
     count = len(points)
     random = np.random.default_rng(count)
     graph = random.integers(0, count, (count, degree))
     entry = int(((points - points.mean(axis=0)) ** 2).sum(axis=1).argmin())
     for relaxed in (1.0, RELAXED):
         for block in np.array_split(random.permutation(count), -(-count // BLOCK)):
-            met = beam_search(points, graph, entry, points[block], beam)
-            graph[block] = prune(points, block, np.concatenate([met, graph[block]], axis=1), degree, relaxed)
+            met = [beam_search(points, graph, entry, p[block], beam) for p in places]
+            graph[block] = pruned(block, np.concatenate([*met, graph[block]], axis=1), relaxed)
             source, target = np.repeat(block, degree), graph[block].ravel()
             order = np.lexsort((source, target))
             source, target = source[order], target[order]
@@ -106,7 +129,7 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM
             back[np.repeat(np.arange(len(hit)), times), np.arange(len(target)) - np.repeat(first, times)] = source
             for part in np.array_split(np.arange(len(hit)), max(1, len(hit) // BLOCK)):
                 joined = np.concatenate([graph[hit[part]], back[part]], axis=1)
-                graph[hit[part]] = prune(points, hit[part], joined, degree, relaxed)
+                graph[hit[part]] = pruned(hit[part], joined, relaxed)
     return graph, entry
 
 
