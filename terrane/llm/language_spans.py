@@ -175,28 +175,31 @@ def _spans(starts: np.ndarray, ends: np.ndarray, path: np.ndarray, languages: tu
     ]
 
 
-def _labelled(texts: list[str | None], model: LanguageModel) -> Iterator[tuple[str, float, list[dict]]]:
+def _labelled(texts: list[str | None], model: LanguageModel) -> Iterator[tuple[str, float, float, list[dict]]]:
     scored = [model.word_scores(text) for text in texts]
     names = (*model.languages, UNKNOWN)
     for (starts, ends, known, _), path in zip(scored, best_paths([s for *_, s in scored])):
         path = np.where(known, path, len(model.languages))
         letters = np.bincount(path, ends - starts, len(names))
         every, letters = letters.sum(), letters[:-1]
-        if not known.any() or 2 * letters.sum() < every:
-            yield UNKNOWN, 0.0, _spans(starts, ends, path, names)
+        spans = _spans(starts, ends, path, names)
+        if every:
+            yield names[letters.argmax()], letters.max() / every, letters.sum() / every, spans
         else:
-            yield names[letters.argmax()], letters.max() / every, _spans(starts, ends, path, names)
+            yield UNKNOWN, 0.0, 0.0, spans
 
 
 def document_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """`docs` with a column `language`: lang_pred, score and spans, from the text alone.
+    """`docs` with a column `language`: lang_pred, score, in_scripts and spans, from the text alone.
 
     lang_pred is the language of most letters and score its share of them;
     spans give start, end (characters of the text) and lang.  Words in a script
-    that no language of the model uses are spans of `und`; a text with most of
-    its letters in these is `und` with score 0.  So are a null text, one
-    without a letter, and any text if the model knows no language, without
-    spans.  All columns stay; one named `language` is replaced.
+    that no language of the model uses are spans of `und`, and in_scripts is
+    the share of letters in the other words.  It tells texts that the model
+    can't judge: one wholly in such scripts gets the first language, with
+    score 0.  A null text, one without a letter, and any text if the model
+    knows no language are `und` with score 0 and no spans.  All columns stay;
+    one named `language` is replaced.
     """
     def labelled(texts: pd.Series) -> pd.DataFrame:
         rows, held, words = [], [], 0
@@ -208,9 +211,9 @@ def document_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 held, words = [], 0
         if held:
             rows += _labelled(held, model)
-        rows = rows or [(UNKNOWN, 0.0, [])] * len(texts)
-        return pd.DataFrame(rows, columns=["lang_pred", "score", "spans"])
+        rows = rows or [(UNKNOWN, 0.0, 0.0, [])] * len(texts)
+        return pd.DataFrame(rows, columns=["lang_pred", "score", "in_scripts", "spans"])
 
-    kind = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
+    kind = "lang_pred string, score double, in_scripts double, spans array<struct<start: int, end: int, lang: string>>"
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "language"]
     return docs.select(*kept, F.pandas_udf(labelled, kind)(F.col("text").cast("string")).alias("language"))
