@@ -104,9 +104,19 @@ def normalise(source: BinaryIO, target: BinaryIO) -> list[dict]:
     return index
 
 
+def arrow_uri(uri: str) -> str:
+    """A folder's URI as Arrow reads it: Spark's s3a and s3n are its s3."""
+    return re.sub(r"\As3[an]://", "s3://", uri)
+
+
+def store_of(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI, and the path in it."""
+    return fs.FileSystem.from_uri(arrow_uri(uri))
+
+
 def _write_streams(frames: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
     """Pages into archives that are one gzip stream each."""
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = store_of(folder)
     rows = (row for frame in frames for row in frame.astype(object).where(frame.notna(), None).itertuples(index=False))
     row = next(rows, None)
     while row is not None:
@@ -122,8 +132,8 @@ def _write_streams(frames: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.D
 
 
 def _normalise_files(frames: Iterator[pd.DataFrame], folder: str, target: str) -> Iterator[pd.DataFrame]:
-    store, root = fs.FileSystem.from_uri(folder)
-    _, out = fs.FileSystem.from_uri(target)
+    store, root = store_of(folder)
+    _, out = store_of(target)
     for frame in frames:
         for archive in frame["archive"]:
             name = f"{uuid.uuid4().hex}.warc.gz"
@@ -153,7 +163,7 @@ def _page(data: bytes) -> tuple:
 
 
 def _read_files(frames: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = store_of(folder)
     names = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
 
     def batch(rows: list[tuple]) -> pd.DataFrame:
@@ -212,7 +222,7 @@ def _made(folder: str) -> str:
     """A new folder for archives below `folder`, as a URI."""
     target = f"{folder}/{uuid.uuid4().hex}"
     target = target if "://" in target or target.startswith("file:") else f"file://{target}"
-    store, path = fs.FileSystem.from_uri(target)
+    store, path = store_of(target)
     store.create_dir(path, recursive=True)
     return target
 
