@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 import regex
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from terrane.llm.tables import written
@@ -33,8 +34,8 @@ SIZES = 512
 GROUP_DOCUMENTS = 50_000
 END_OF_DOCUMENT = 0
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
-PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+PIECES = "doc_id long, copy long, piece int, start long, length long, ids binary"
+PACKED = "doc_id long, copy long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
 @lru_cache(1)
@@ -56,15 +57,17 @@ def token_ids(text: str, codec: tiktoken.Encoding) -> np.ndarray:
 
 def _pieces(frames: Iterator[pd.DataFrame], ranks_file: str, capacity: int) -> Iterator[pd.DataFrame]:
     codec = encoding(ranks_file)
-    names = ["doc_id", "piece", "start", "length", "ids"]
+    names = ["doc_id", "copy", "piece", "start", "length", "ids"]
+    copy = TaskContext.get().partitionId() << 40
     for frame in frames:
         rows, held = [], 0
         for doc_id, text in zip(frame["doc_id"], frame["text"]):
             ids = np.append(token_ids(text or "", codec), END_OF_DOCUMENT).astype("<u4")
             edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             rows += [
-                (doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:]))
+                (doc_id, copy, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:]))
             ]
+            copy += 1
             held += len(ids)
             if held > 2_000_000:
                 yield pd.DataFrame(rows, columns=names)
@@ -78,8 +81,8 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) ->
 
     Takes columns doc_id and text; a null text is empty.  Only documents
     longer than `capacity` are cut; their first piece takes the odd length.
-    Returns doc_id, piece, start, length and ids (little-endian unsigned
-    32-bit numbers).
+    Returns doc_id, copy (a number of each row's own), piece, start, length
+    and ids (little-endian unsigned 32-bit numbers).
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInPandas(partial(_pieces, ranks_file=ranks_file, capacity=capacity), PIECES)
@@ -149,18 +152,20 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY, most_sizes: int = SIZES)
     return where, offset
 
 
-def packed_pieces(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def packed_pieces(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Place every piece of every document in a sequence of at most `capacity` tokens.
 
     `ranks_file` defaults to byte_bpe_50k.tiktoken in the folder that the
     environment names in TOKENIZER_DIR.  Returns per piece doc_id, piece,
     start, length, ids_crc32, sequence_id and offset.  Sequences are gapless
     from offset 0.  An empty text is one piece that holds only id 0; rows that
-    repeat a doc_id are packed as rows of their own.
+    repeat a doc_id are packed as rows of their own.  `with_ids` adds the ids
+    themselves and copy, a number that tells such rows apart.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(docs, ranks_file, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    pieces = written(pieces, f"{run_dir(docs.sparkSession, 'packing')}/pieces")
+    pieces = token_pieces(docs, ranks_file, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    tokens = written(pieces if with_ids else pieces.drop("ids"), f"{run_dir(docs.sparkSession, 'packing')}/pieces")
+    pieces = tokens.drop("ids")
     full, parts = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
     groups = -(-parts.count() // GROUP_DOCUMENTS) or 1
 
@@ -174,4 +179,7 @@ def packed_pieces(docs: DataFrame, ranks_file: str | None = None, capacity: int
     together = parts.withColumn("pack_group", group).groupBy("pack_group").applyInPandas(packed, PACKED)
     # Their numbers follow those of all groups.
     number = F.monotonically_increasing_id() + F.lit(groups << 32)
-    return together.unionByName(full.withColumns({"sequence_id": number, "offset": F.lit(0).cast("long")}))
+    placed = together.unionByName(full.withColumns({"sequence_id": number, "offset": F.lit(0).cast("long")}))
+    if not with_ids:
+        return placed.drop("copy")
+    return placed.join(tokens.select("copy", "piece", "ids"), ["copy", "piece"]).select(*placed.columns, "ids")

@@ -5,6 +5,7 @@ import hashlib
 import io
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -210,6 +211,39 @@ def test_quality_forest_learns_and_scores_odd_rows(spark, docs, no_docs):
     assert {r.quality_score for r in boosted_quality.quality_scores(docs, blank).collect()} == {0.5}
 
 
+@pytest.mark.parametrize("spread", [0.1, 0.5])
+def test_neighbours_are_found_when_lengths_differ(spread):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(3000, 48))
+    vectors *= np.exp(spread * rng.normal(size=(3000, 1))) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked = np.arange(0, 3000, 20)
+    found = {(q, v) for q, v, _ in vector_graph.ShardIndex(np.arange(3000), vectors).search(asked, vectors[asked], 20)}
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = {(q, v) for q, row in zip(asked.tolist(), np.argsort(-scores, axis=1)[:, :20].tolist()) for v in row}
+    assert len(found & best) >= 0.9 * len(best)
+
+
+def test_packed_tokens_rebuild_every_copy(spark, odd_root):
+    """All pipeline stages on the odd tables; the last one's tokens give back every text it was given."""
+    docs = spark.read.parquet(f"{odd_root}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, odd_root).cache()
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd_root).collect()
+    codec = packing.encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    copies = {}
+    for r in sorted(packed, key=lambda r: r.piece):
+        copies.setdefault((r.doc_id, r.copy), []).append(np.frombuffer(r.ids, "<u4"))
+        assert len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32
+    texts = Counter((doc_id, codec.decode(np.concatenate(ids)[:-1].tolist())) for (doc_id, _), ids in copies.items())
+    assert texts == Counter((r.doc_id, r.text or "") for r in docs.collect()) and len(texts) < len(copies)
+
+
+def test_storage_schemes_that_only_spark_knows():
+    assert warc.arrow_uri("s3a://bucket/a/s3a://b") == "s3://bucket/a/s3a://b"
+    assert warc.arrow_uri("file:///a") == "file:///a"
+
+
 def test_packing_round_trip(spark, docs, no_docs):
     codec = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = {k: t for k, t, *_ in ODD if k is not None} | {20: " " * 1_200_000 + "b"}
@@ -271,8 +305,9 @@ def test_languages_in_scripts_never_learned(spark):
     model = language_spans.train_languages(df)
     named = language_spans.document_languages(df.where("doc_id >= 0"), model)
     got = [r.language for r in named.orderBy("doc_id").collect()]
-    assert [r.lang_pred for r in got] == ["und", "und", "und", "en", "en"]
-    assert [r.score for r in got] == [0, 0, 0, pytest.approx(16 / 19), 1]
+    assert [r.lang_pred for r in got] == ["de", "de", "en", "en", "en"]
+    assert [r.score for r in got] == [0, 0, pytest.approx(6 / 21), pytest.approx(16 / 19), 1]
+    assert [r.in_scripts for r in got] == [r.score for r in got]
     assert [s.lang for s in got[3].spans] == ["en", "und"]
     kept = corpus_pipeline.known_languages(spark, df, "").where("doc_id >= 0")
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4]
@@ -329,6 +364,22 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("part", [
+    "<h2 id='search'>Search</h2>", "<h2 id='related-work' class='related'>Search</h2>", "<section id='search'><p>Search</p></section>",
+    "<section id='related-work'><h3>Search</h3></section>", "<table id='ad-spend-by-year'><tr><td>Search</td></tr></table>",
+])
+def test_ids_name_topics_inside_an_article(part):
+    page = f"<article><p>a</p>{part}<div class='sidebar'>no</div><section id='comments'>no</section><p>b</p></article>"
+    assert main_text.main_text(page) == "a Search b"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!--", "<?", "</", "<a b='", "&#"])
+def test_malformed_pages_take_linear_time(piece):
+    begun = time.process_time()
+    text = main_text.main_text("<article><p>" + "word " * 99 + "</p></article>" + piece * (1_000_000 // len(piece)))
+    assert text.split()[:99] == ["word"] * 99 and time.process_time() - begun < 3
+
+
 def test_main_text_keeps_nested_parts():
     long, items = "<p>" + "word " * 120 + "</p>", [f"i{k}" for k in range(12)]
     for outer, inner in (("ul", "li"), ("table", "tr"), ("blockquote", "p"), ("section", "div")):
