@@ -28,7 +28,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the corpus names; texts without letters or mostly in other scripts go."""
     named = document_languages(docs, train_languages(docs))
-    return named.where(F.col("language.lang_pred") != UNKNOWN).select(docs.columns)
+    return named.where((F.col("language.lang_pred") != UNKNOWN) & (F.col("language.in_scripts") >= 0.5)).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +42,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
-    return packed_pieces(docs)
+    """The tokens of each piece of each document, and where they lie in the packed sequences."""
+    return packed_pieces(docs, with_ids=True)
 
 
 STAGES = [
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages in order over the documents table; returns the packed pieces."""
+    """All stages in order over the documents table; returns the packed pieces with their tokens."""
     docs, folder = table(spark, sf_dir, "documents"), run_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         docs = written(stage(spark, docs, sf_dir), f"{folder}/stage-{number}")
