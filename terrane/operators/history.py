@@ -37,6 +37,39 @@ def clean_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def timeline(new: DataFrame, old: DataFrame | None = None) -> DataFrame:
+    """Every change with what its neighbours of the same id tell about it.
+
+    Adds ``valid_to`` (when the next change came), ``last_op`` (the previous
+    change's op) and ``before`` (tenant and region of the last earlier insert
+    or update).  ``old`` may hold an earlier timeline's rows of the ids in
+    ``new``: for each id all rows from some moment before its new changes on.
+    What only rows left out could tell is taken from the first row given.
+    """
+    order = ["commit_ts", "seq"]
+    known = {"last_op": "string", "before": "struct<tenant_id: string, region_code: string>"}
+    rows = clean_changes(new).withColumns({c: F.lit(None).cast(kind) for c, kind in known.items()})
+    if old is not None:
+        rows = rows.join(old.select("seq"), "seq", "left_anti").select(*rows.columns).unionByName(old.select(*rows.columns))
+    first = rows.groupBy("id").agg(F.min_by(F.struct("before"), F.struct(*order)).alias("_first"))
+    image = F.when(F.col("op").isin("I", "U"), F.struct("tenant_id", "region_code"))
+    kept = [c for c in rows.columns if c not in known]
+    rows = sequences.last_before(rows, "id", order, image, "_carried")
+    rows = sequences.neighbors(rows, "id", order, ["commit_ts", "op"]).join(first, "id")
+    return rows.select(
+        *kept, F.col("_next.commit_ts").alias("valid_to"), F.coalesce("_prev.op", "last_op").alias("last_op"),
+        F.coalesce("_carried", "_first.before").alias("before"),
+    )
+
+
+def versions_of(changes: DataFrame) -> DataFrame:
+    """The versions that a ``timeline`` holds: inserts and updates that were current for some time."""
+    lasting = F.col("valid_to").isNull() | (F.col("valid_to") != F.col("commit_ts"))
+    return changes.where(F.col("op").isin("I", "U") & lasting).select(
+        *IMAGE_COLUMNS, F.col("commit_ts").alias("valid_from"), "valid_to", "seq"
+    )
+
+
 def version_rows(changes: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     """Versioned history of each row from its change feed; ``key`` names a row.
 

@@ -39,6 +39,35 @@ def top_distinct(df: DataFrame, order: Sequence[Column], key: Sequence[str], k:
     return out.limit(k)
 
 
+PAGE_RANGE = "page_range"
+
+
+def store_pages(df: DataFrame, key: Sequence[str], path: str, ranges: int) -> None:
+    """Store ``df``, one row per ``key``, in ``ranges`` consecutive ranges of the key, for reading pages from.
+
+    Rows equal in ``key`` must be copies.
+    """
+    placed = df.dropDuplicates(list(key)).repartitionByRange(ranges, *key).withColumn(PAGE_RANGE, F.spark_partition_id())
+    placed.sortWithinPartitions(*key).write.partitionBy(PAGE_RANGE).parquet(path)
+
+
+def stored_page(pages: DataFrame, key: Sequence[str], offset: int, size: int) -> DataFrame:
+    """Rows ``offset`` to ``offset + size`` in ascending order of ``key``, from a table by ``store_pages``.
+
+    The number of rows per range, read from the files' footers, leads to the
+    ranges that hold the page.  Only these are read, however deep it lies.
+    """
+    counts = pages.groupBy(PAGE_RANGE).count().orderBy(PAGE_RANGE).collect()
+    before, first, wanted = 0, 0, []
+    for number, count in counts:
+        if before + count > offset and before < offset + size:
+            first = first if wanted else before
+            wanted.append(number)
+        before += count
+    found = pages.where(F.col(PAGE_RANGE).isin(wanted)).drop(PAGE_RANGE)
+    return found.orderBy(*key).offset(offset - first if wanted else 0).limit(size)
+
+
 def alert_level(lag: Column) -> Column:
     """'OK' under 100 MiB, 'WARNING' under 500 MiB, else 'CRITICAL' (also for NULL)."""
     return (

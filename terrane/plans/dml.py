@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from terrane.operators import access, dml
 from terrane.plans import sqltext as q
-from terrane.session import run_dir
+from terrane.session import run_dir, written
 from terrane.sources import regions
 from terrane.sources.tables import read_table, schema
 
@@ -85,15 +85,16 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     """Users of tenants without a project, with their posts and likes, removed."""
-    report, users, posts, likes = dml.cascade_delete(
-        read_table(spark, root, "projects"), read_table(spark, root, "app_users"),
-        read_table(spark, root, "posts"), read_table(spark, root, "likes"),
-    )
+    t = {n: read_table(spark, root, n) for n in ("projects", "app_users", "posts", "likes")}
+    report, users, _, _ = dml.cascade_delete(t["projects"], t["app_users"], t["posts"], t["likes"])
     out = run_dir(spark, "cascade_delete")
-    report.write.parquet(f"{out}/removed")
-    for name, df in (("app_users", users), ("posts", posts), ("likes", likes)):
-        df.write.parquet(f"{out}/{name}")
-    return spark.read.parquet(f"{out}/removed")
+    # The removed keys are found once; the other tables are written without them.
+    report = written(report, f"{out}/removed")
+    users.write.parquet(f"{out}/app_users")
+    for name in ("posts", "likes"):
+        gone = report.where(F.col("table_name") == name).select(F.col("row_id").alias("id"))
+        dml.delete_rows(t[name], gone, ["id"]).write.parquet(f"{out}/{name}")
+    return report
 
 
 def developer_offboarding(spark: SparkSession, root: str) -> DataFrame:

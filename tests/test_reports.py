@@ -70,3 +70,16 @@ def test_every_console_read_adds_an_event_to_one_log(spark, root):
     rjobs.governed_table_read(spark, root)
     log = spark.read.parquet(rjobs.console_log(spark))
     assert log.count() == before + 1 and {r.event_type for r in log.collect()} == {"READ"}
+
+
+def test_a_deep_page_reads_its_range_only(spark, scratch):
+    rows = spark.range(1_200_000).select(F.sha1(F.col("id").cast("string")).alias("id"), F.col("id").alias("n"))
+    reports.store_pages(rows.unionByName(rows.limit(1000)), ["id"], f"{scratch}/pages", 40)
+    pages = spark.read.parquet(f"{scratch}/pages")
+    page = reports.stored_page(pages, ["id"], 1_000_000, 50)
+    assert [tuple(r) for r in page.collect()] == [tuple(r) for r in rows.orderBy("id").offset(1_000_000).limit(50).collect()]
+    scan = [line for line in page._jdf.queryExecution().toString().splitlines() if "PartitionFilters" in line][-1]
+    assert "PartitionFilters: [page_range" in scan or "page_range" in scan.split("PartitionFilters")[1]
+    across = reports.stored_page(pages, ["id"], 0, 100_000)
+    assert across.count() == 100_000 and across.distinct().count() == 100_000
+    assert reports.stored_page(pages, ["id"], 1_200_000, 10).count() == 0

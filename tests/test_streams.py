@@ -10,7 +10,7 @@ from terrane.plans import history as hjobs
 from terrane.plans import streams as sjobs
 from terrane.plans.reports import TRAFFIC_FEED_SQL
 from terrane.streaming import changes, traffic
-from terrane.streaming.versioned import stored
+from terrane.streaming.versioned import period_number, stored
 from oracle import assert_matches_sql
 
 
@@ -50,9 +50,9 @@ def test_history_and_sync_survive_restart_and_split_batches(spark, odd_root, scr
     paths = _split_table(os.path.join(odd_root, "user_changes.parquet"), staged, 6, "seq")
     os.makedirs(feed)
     sessions = spark.read.parquet(f"{odd_root}/sync_sessions.parquet")
-    sink = changes.ChangeStoreSink(os.path.join(scratch, "tables"), {
-        "history": history.version_rows,
-        "sync": lambda c: changes.sync_changes(c, sessions),
+    sink = changes.TimelineSink(os.path.join(scratch, "tables"), {
+        "history": history.versions_of,
+        "sync": lambda timeline: changes.route_changes(timeline, sessions),
     }, buckets=4)
     ckpt = os.path.join(scratch, "ckpt")
     for start, stop in ((0, 2), (2, 6)):
@@ -75,6 +75,23 @@ def test_history_and_sync_survive_restart_and_split_batches(spark, odd_root, scr
     assert _rows(sink.table(spark, "sync")) == _rows(changes.sync_changes(all_changes, sessions))
 
 
+def test_a_batch_leaves_periods_before_its_changes_alone(spark, odd_root, scratch):
+    """In commit order, with a few late changes: the result is exact and each batch writes recent periods only."""
+    feed = spark.read.parquet(f"{odd_root}/user_changes.parquet").where("commit_ts IS NOT NULL")
+    sink = changes.history_sink(scratch, buckets=4)
+    edges = [dt.date(2025, 1, 1), dt.date(2025, 5, 1), dt.date(2025, 9, 1), dt.date(2026, 2, 1)]
+    late = (F.col("seq") % 37 == 0).cast("int") * 20
+    day = F.date_add(F.to_date("commit_ts"), late)
+    for number, (start, stop) in enumerate(zip(edges, edges[1:])):
+        batch = feed.where((day >= F.lit(start)) & (day < F.lit(stop)))
+        sink(batch, number)
+        first = batch.agg(F.min(period_number("commit_ts"))).first()[0]
+        written = stored(spark, f"{scratch}/closed/manifest").where(F.col("batch_no") == number)
+        assert written.agg(F.min("bucket_no")).first()[0] >= first
+    whole = feed.where((day >= F.lit(edges[0])) & (day < F.lit(edges[-1])))
+    assert _rows(sink.table(spark, "history")) == _rows(history.version_rows(whole))
+
+
 def test_sync_routes_moves_and_deletes(spark):
     rows = [
         (1, "2025-01-01 00:00:00", "I", "u1", "t1", "US"),
