@@ -34,11 +34,12 @@ DISCOUNT = 0.75
 # The end of a text is a token of its own and also comes before the first word.
 END = np.uint64(0x5E0F7E87A1D3C2B5)
 # Words that a shard holds, about; and documents of the sample that finds frequent words.
-SHARD_WORDS, SAMPLE_DOCS = 4_000_000, 20_000
+SHARD_WORDS, SAMPLE_DOCS = 3_000_000, 20_000
 LOW = np.uint64(0xFFFFFFFF)
-NO_ID = -(1 << 63)
+# A null id, and an id that another shard gets.
+NO_ID, NOT_SENT = -(1 << 63), 1 - (1 << 63)
 
-BLOCKS = StructType([StructField("shard", IntegerType())] + [
+BLOCKS = StructType([StructField("shard", IntegerType()), StructField("row", LongType())] + [
     StructField(c, BinaryType()) for c in ("rows", "ids", "learned", "contexts", "spread", "lengths", "followers", "docs", "times", "rest")
 ])
 SUMS = StructType(
@@ -109,16 +110,17 @@ def _dealt(shards: int, spread: dict[int, int]):
         shard = (route % np.uint64(shards)).astype(np.int32)
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        for k in np.flatnonzero(np.diff(cuts)):
+        for number, k in enumerate(np.flatnonzero(np.diff(cuts))):
             mine = order[cuts[k] : cuts[k + 1]]
-            here = np.zeros(len(ids), bool)
+            # The first shard gets all documents with their ids, the others just those with words there.
+            here = np.full(len(ids), number == 0)
             here[doc[mine]] = True
             rows, own, other = np.flatnonzero(here), context[mine], follower[mine]
             runs = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
             # Only documents that are not learned hold pairs the model may not know.
             unsure = ~learned[doc[mine]]
             yield (
-                int(k), (row + rows).tobytes(), ids[rows].tobytes(), learned[rows].tobytes(), own[runs].tobytes(), often[mine][runs].tobytes(),
+                int(k), row, rows.astype(np.uint16).tobytes(), ids.tobytes() if number == 0 else b"", learned[rows].tobytes(), own[runs].tobytes(), often[mine][runs].tobytes(),
                 np.diff(np.append(runs, len(own))).astype(np.uint32).tobytes(), (other & LOW).astype(np.uint32).tobytes(),
                 (np.cumsum(here) - 1)[doc[mine]].astype(np.uint16).tobytes(), times[mine].tobytes(),
                 (other[unsure] >> np.uint64(32)).astype(np.uint32).tobytes(),
@@ -142,56 +144,61 @@ def _score_shard(blocks: pa.Table) -> pa.Table:
     def sizes(column: str, width: int) -> np.ndarray:
         return pc.binary_length(blocks[column]).to_numpy() // width
 
-    rows, ids, learned = joined("rows", np.int64), joined("ids", np.int64), joined("learned", bool)
+    begins = np.cumsum(sizes("rows", 2)) - sizes("rows", 2)
+    rows = joined("rows", np.uint16) + np.repeat(blocks["row"].to_numpy(), sizes("rows", 2))
+    learned = joined("learned", bool)
     lengths = joined("lengths", np.uint32)
     context, often = np.repeat(joined("contexts", np.uint64), lengths), np.repeat(joined("spread", bool), lengths)
-    follower, times = joined("followers", np.uint32), joined("times", np.uint32).astype(np.int64)
-    begins = np.cumsum(sizes("rows", 8)) - sizes("rows", 8)
-    doc = joined("docs", np.uint16) + np.repeat(begins, sizes("docs", 2))
-    rest = np.zeros(len(doc), np.uint64)
+    follower, times = joined("followers", np.uint32), joined("times", np.uint32)
+    doc = joined("docs", np.uint16) + np.repeat(begins.astype(np.int32), sizes("docs", 2))
+    rest = np.zeros(len(doc), np.uint32)
     rest[~learned[doc]] = joined("rest", np.uint32)
 
     order = np.argsort(follower, kind="stable")
     order = order[np.argsort(context[order], kind="stable")]
-    context, often, follower, times, doc, rest = (a[order] for a in (context, often, follower, times, doc, rest))
+    context, follower, times, doc = context[order], follower[order], times[order], doc[order]
     new_context = np.append(True, context[1:] != context[:-1])
     new_pair = new_context | np.append(True, follower[1:] != follower[:-1])
-    pair, node, pairs = np.cumsum(new_pair) - 1, np.cumsum(new_context) - 1, np.flatnonzero(new_pair)
+    # From here on, arrays hold an element per pair or per context; `pair` leads to them from each word.
+    pairs, pair = np.flatnonzero(new_pair), np.cumsum(new_pair, dtype=np.int32) - 1
+    node = np.cumsum(new_context[pairs]) - 1
+    words, often, rest = context[new_context], often[order][pairs], rest[order][pairs]
+    context, follower = context[pairs], follower[pairs]
     counts = np.bincount(pair, times * learned[doc])
-    totals = np.bincount(node, times * learned[doc])
-    followers = np.bincount(node[pairs], counts > 0)
+    totals, followers = np.bincount(node, counts), np.bincount(node, counts > 0)
 
     seen = counts > 0
-    share = np.log10(counts[seen] - DISCOUNT)
-    trie = PairTrie(context[pairs][seen], follower[pairs][seen], share)
-    value = trie.lookup(context[pairs], follower[pairs])[pair]
-    missing = np.isnan(value)
-    spread_words, known = often, totals[node] > 0
+    trie = PairTrie(context[seen], follower[seen], np.log10(counts[seen] - DISCOUNT))
+    value = trie.lookup(context, follower)
+    missing, known = np.isnan(value), totals[node] > 0
     # A spread word's totals lie in several shards; its terms are added when they are known.
-    with np.errstate(divide="ignore"):
-        left = np.where(known, np.log10(np.maximum(DISCOUNT * followers[node], 1e-300)), 0.0)
-        whole = np.where(known, np.log10(np.maximum(totals[node], 1)), 0.0)
-    terms = np.where(missing, 0.0, value) + np.where(spread_words, 0.0, np.where(missing, left, 0.0) - whole)
-    own = ~spread_words
+    own = known & ~often
+    term = np.where(missing, 0.0, value)
+    term[own] -= np.log10(totals[node[own]])
+    term[own & missing] += np.log10(DISCOUNT * followers[node[own & missing]])
+    base = np.where(often, 0.0, np.log10(totals[node] + 1))
+
+    def per_row(numbers: np.ndarray) -> np.ndarray:
+        return np.bincount(doc, times * numbers[pair], len(rows))
+
+    ids = [np.frombuffer(b.as_buffer(), np.int64) for b in blocks["ids"]]
+    ids = np.concatenate([i if len(i) else np.full(n, NOT_SENT) for i, n in zip(ids, sizes("rows", 2))])
     sums = _table(
-        row=rows, doc_id=ids, n=np.bincount(doc, times, len(rows)).astype(np.int64),
-        n_known=np.bincount(doc, times * (own & known), len(rows)).astype(np.int64),
-        base=np.bincount(doc, times * np.where(own, np.log10(totals[node] + 1), 0.0), len(rows)),
-        score=np.bincount(doc, times * terms, len(rows)),
+        row=rows, doc_id=pa.array(ids, mask=ids == NOT_SENT), n=np.bincount(doc, times, len(rows)).astype(np.int64),
+        n_known=per_row(own).astype(np.int64), base=per_row(base), score=per_row(term),
     )
-    first = np.flatnonzero(new_context)
-    words = _table(word=context[first].view(np.int64), n=totals.astype(np.int64), n_followers=followers.astype(np.int64))
-    lost = np.flatnonzero(missing)
-    unknown = _table(
-        row=rows[doc[lost]], word=((rest[lost] << np.uint64(32)) | follower[lost]).view(np.int64), n_new=times[lost])
-    late = np.flatnonzero(spread_words)
-    each, which = np.unique(doc[late] * len(first) + node[late], return_inverse=True)
+    counted = _table(word=words.view(np.int64), n=totals.astype(np.int64), n_followers=followers.astype(np.int64))
+    lost = np.flatnonzero(missing[pair])
+    full = (rest.astype(np.uint64) << np.uint64(32)) | follower
+    unknown = _table(row=rows[doc[lost]], word=full[pair[lost]].view(np.int64), n_new=times[lost])
+    late = np.flatnonzero(often[pair])
+    each, which = np.unique(doc[late].astype(np.int64) * len(words) + node[pair[late]], return_inverse=True)
     later = _table(
-        row=rows[each // len(first)], word=context[first][each % len(first)].view(np.int64), n_followers=np.full(len(each), -1),
+        row=rows[each // len(words)], word=words[each % len(words)].view(np.int64), n_followers=np.full(len(each), -1),
         n=np.bincount(which, times[late], len(each)).astype(np.int64),
-        n_new=np.bincount(which, times[late] * missing[late], len(each)).astype(np.int64),
+        n_new=np.bincount(which, times[late] * missing[pair[late]], len(each)).astype(np.int64),
     )
-    return pa.concat_tables([sums, words, unknown, later])
+    return pa.concat_tables([sums, counted, unknown, later])
 
 
 def text_probabilities(docs: DataFrame, learned: Column, folder: str, shard_words: int = SHARD_WORDS) -> DataFrame:
