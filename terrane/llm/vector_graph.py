@@ -18,9 +18,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-SHARD_VECTORS = 8192
+SHARD_VECTORS = 16384
 DEGREE = 32
-BEAM = 512
+# Nodes that a query keeps in view, where vectors have one length and where they differ.
+BEAM, WIDE_BEAM = 128, 512
 BUILD_BEAM = 24
 RELAXED = 1.2
 EXPANDED = 4
@@ -89,6 +90,11 @@ def prune(
     return kept
 
 
+def lengths_differ(points: np.ndarray) -> bool:
+    """Whether the vectors differ in length, so that some have an extra coordinate above rounding errors."""
+    return bool((np.abs(points[:, -1]) > 1e-3 * np.sqrt((points[:1] ** 2).sum())).any())
+
+
 def as_queries(points: np.ndarray) -> np.ndarray:
     """The points moved to where a query of the same direction lies: no extra coordinate, the same length."""
     moved = points.copy()
@@ -104,9 +110,7 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM
     length, hardly any point lies there, so half of each point's neighbours
     are those that a query of its direction would look for.
     """
-    places = [points]
-    if (np.abs(points[:, -1]) > 1e-3 * np.sqrt((points[:1] ** 2).sum())).any():
-        places.append(as_queries(points))
+    places = [points, as_queries(points)] if lengths_differ(points) else [points]
 
     def pruned(owners: np.ndarray, candidates: np.ndarray, relaxed: float) -> np.ndarray:
         share = degree // len(places)
@@ -145,12 +149,13 @@ class ShardIndex:
         squares = (self.vectors**2).sum(axis=1)
         self.points = np.column_stack([self.vectors, np.sqrt(squares.max() - squares)]).astype(np.float32)
         self.graph, self.entry = build_graph(self.points)
+        self.beam = WIDE_BEAM if lengths_differ(self.points) else BEAM
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
         """Each query's k best (query_id, vec_id, score) in this shard, itself left out; ties go to smaller ids."""
         scale = np.sqrt((self.vectors**2).sum(axis=1).max() / (queries**2).sum(axis=1))
         placed = np.column_stack([queries * scale[:, None], np.zeros(len(queries))]).astype(np.float32)
-        found = beam_search(self.points, self.graph, self.entry, placed, max(BEAM, 2 * k))
+        found = beam_search(self.points, self.graph, self.entry, placed, max(self.beam, 2 * k))
         scores = (self.vectors[found] * queries[:, None]).sum(axis=2)
         scores[found < 0] = -np.inf
         for query_id, nodes, row in zip(query_ids.tolist(), found, scores):
