@@ -1,11 +1,10 @@
 """Geographic classification: IP range lookup, operator regions, home regions.
 
-The range lookup is an equi-join on a /16 bucket instead of a nested loop:
-the range table is reshaped into one row per bucket holding every range that
-overlaps it, sorted narrowest first (then larger start).  Each request joins
-to exactly one bucket row and takes the first range containing its address,
-so rows never multiply and no per-request regrouping is needed.  The bucket
-table is broadcast only behind a row-count check.
+The range lookup is an equi-join on an address bucket instead of a nested
+loop.  Ranges may nest, so they are first cut into disjoint pieces, each
+standing for the narrowest range over it.  An address then lies in at most one
+piece and rows never multiply.  Adaptive execution decides, by the measured
+size of the pieces, whether to broadcast them.
 """
 
 from __future__ import annotations
