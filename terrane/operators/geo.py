@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from terrane.functions import addresses
 from terrane.operators import sequences
+from terrane.sources.regions import storage_home
 
 BUCKET_BITS = 16
 
@@ -169,6 +170,25 @@ def impossible_travel(events: DataFrame, ranges: DataFrame, max_gap_seconds: flo
     )
 
 
+def cross_border_transfers(log: DataFrame, touched: DataFrame, ranges: DataFrame) -> DataFrame:
+    """User rows that went from one region's storage to a client in another, per tenant and pair of regions.
+
+    ``touched`` names the stored rows that each event of ``log`` returned.
+    Reads are first counted per user, so a busy tenant's users are never
+    gathered in one place.
+    """
+    events = log.select("id", "tenant_id", "occurred_at", "client_ip").dropDuplicates(["id"])
+    placed = assign_home_region(events, ranges).select(
+        F.col("id").alias("event_id"), "tenant_id", "occurred_at", F.col("region_code").alias("client_region"))
+    reads = touched.select("event_id", "region_code", "user_id").distinct().join(placed, "event_id")
+    crossed = reads.withColumn("storage_region", storage_home(F.col("region_code"))).where("storage_region != client_region")
+    pair = ["tenant_id", "storage_region", "client_region"]
+    per_user = crossed.groupBy(*pair, "region_code", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at"))
+    return per_user.groupBy(*pair).agg(
+        F.sum("n").alias("transfers"), F.count(F.lit(1)).alias("user_rows"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+
+
 def traffic_region_share(requests: DataFrame) -> DataFrame:
     """Per tenant and region: requests and their share of the tenant's requests (2 decimals)."""
     counts = requests.groupBy("tenant_id", F.col("region_code").alias("region")).agg(F.count(F.lit(1)).alias("requests"))

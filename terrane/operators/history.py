@@ -168,6 +168,17 @@ def diff_snapshots(
     return j.select(*key, change.alias("change"), *[side[c] for c in cols]).where(F.col("change").isNotNull())
 
 
+def changed_values(
+    a: DataFrame, b: DataFrame, compared: Sequence[str], key: Sequence[str] = ("id", "region_code")
+) -> DataFrame:
+    """Keys added, removed or changed from ``a`` to ``b``, with the ``compared`` values before and after."""
+    left, right = (df.select(*key, F.struct(*compared).alias("v")) for df in (a, b))
+    j = left.alias("a").join(right.alias("b"), list(key), "full_outer").where(~F.col("a.v").eqNullSafe(F.col("b.v")))
+    change = F.when(F.col("a.v").isNull(), "added").when(F.col("b.v").isNull(), "removed").otherwise("changed")
+    values = [F.col(f"{side}.v.{c}").alias(f"{c}_{name}") for c in compared for side, name in (("a", "before"), ("b", "after"))]
+    return j.select(*key, change.alias("change"), *values)
+
+
 def rollback_changes(
     current: DataFrame, target: DataFrame, key: Sequence[str] = ("id", "region_code"),
     compared: Sequence[str] = ("email", "full_name", "ssn", "national_id_number"),

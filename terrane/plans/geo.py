@@ -73,6 +73,12 @@ def traffic_region_share(spark: SparkSession, root: str) -> DataFrame:
     return geo.traffic_region_share(placed)
 
 
+def cross_border_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """The register of stored user rows that left their region's storage for a client in another region."""
+    tables = [read_table(spark, root, name) for name in ("query_log", "touched_rows", "asn_ranges")]
+    return geo.cross_border_transfers(*tables)
+
+
 def _contains_any_sql(text: str, patterns) -> str:
     return "(" + " OR ".join(f"contains({text}, {lit(p.lower())})" for p in patterns) + ")"
 
@@ -182,3 +188,17 @@ SELECT c.tenant_id, c.region, c.requests,
        CAST(floor((c.requests * 20000 + t.total) / (t.total * 2)) / 100.0 AS DOUBLE) AS share_pct
 FROM counts c JOIN totals t ON c.tenant_id IS NOT DISTINCT FROM t.tenant_id
 """
+
+CROSS_BORDER_SQL = f"""
+WITH c AS (SELECT id, tenant_id, occurred_at, {_CLIENT} AS client FROM (SELECT DISTINCT id, tenant_id, occurred_at, client_ip FROM query_log)),
+r AS (SELECT *, CASE WHEN NOT coalesce({_UNROUTABLE}, false) THEN client END AS lookup FROM c),
+m AS ({_lookup_sql('r', 'lookup')}),
+reads AS (
+    SELECT m.tenant_id, m.occurred_at, t.region_code, t.user_id, {_HOME} AS client_region,
+           CASE WHEN t.region_code IN ('EU', 'AF') THEN t.region_code ELSE 'US' END AS storage_region
+    FROM m JOIN (SELECT DISTINCT * FROM touched_rows) t ON t.event_id = m.id
+)
+SELECT tenant_id, storage_region, client_region, count(*) AS transfers, count(DISTINCT (region_code, user_id)) AS user_rows,
+       min(occurred_at) AS first_at, max(occurred_at) AS last_at
+FROM reads WHERE storage_region <> client_region GROUP BY ALL
+"""

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrane.context import Context
-from terrane.operators import access, history, masking
+from terrane.functions import masks
+from terrane.operators import access, branches, catch_up, history, masking
 from terrane.plans import sqltext as q
 from terrane.plans.access import live_and_history
 from terrane.plans.masking import MASKED_ROLE
-from terrane.session import run_dir
+from terrane.session import run_dir, written
 from terrane.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -104,6 +105,54 @@ def merge_replicas(spark: SparkSession, root: str) -> DataFrame:
     return history.merge_replicas(read_table(spark, root, "user_changes"))
 
 
+def masked_history_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Users that differ between two instants to a role that sees masked emails and SSNs only."""
+    versions = live_and_history(spark, root)
+    before, after = (
+        history.snapshot(versions, F.lit(ts)).withColumns({"email": masks.email("email"), "ssn": masks.last4("ssn")})
+        for ts in (DIFF_FROM_TS, DIFF_TO_TS)
+    )
+    return history.changed_values(before, after, ("tenant_id", "email", "ssn"))
+
+
+def merge_into_main(users: DataFrame, versions: DataFrame, changes: DataFrame, out: str) -> DataFrame:
+    """Merge the branch that ``changes`` made of the users at the as-of instant; tables go under ``out``.
+
+    Stores the users after the merge and, apart from them, the base, main and
+    branch rows of all conflicts.  Returns the outcome per changed id.
+    """
+    edits = written(branches.branch_edits(changes, F.lit(AS_OF_TS)), f"{out}/edits")
+    base = history.snapshot(versions, F.lit(AS_OF_TS))
+    sides = written(branches.edited_sides(base, users, edits), f"{out}/sides")
+    outcomes = written(branches.merge_outcomes(sides), f"{out}/outcomes")
+    branches.merged_users(users, edits, outcomes).write.parquet(f"{out}/app_users")
+    branches.conflicting_rows(sides, outcomes).write.parquet(f"{out}/conflicts")
+    return outcomes
+
+
+def merge_branch(spark: SparkSession, root: str) -> DataFrame:
+    """The users' development branch merged back: what it alone changed is taken over, conflicts are set apart."""
+    users, changes = read_table(spark, root, "app_users"), read_table(spark, root, "user_changes")
+    return merge_into_main(users, live_and_history(spark, root), changes, run_dir(spark, "merge_branch"))
+
+
+def client_deliveries(changes: DataFrame, sessions: DataFrame, out: str) -> DataFrame:
+    """Store what each tenant's clients still need under ``out``; returns the numbers per client."""
+    top = changes.agg(F.max("lsn")).first()[0] or 0
+    step = top // catch_up.SEGMENTS + 1
+    clients = catch_up.clients(sessions)
+    line = written(catch_up.catch_up_line(catch_up.membership_steps(changes, step), clients, step), f"{out}/line")
+    # Rows and removals get a folder each.
+    written(catch_up.deliveries(line), f"{out}/deliveries", "removed")
+    return catch_up.client_needs(line, clients)
+
+
+def client_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """How many users every reconnecting edge client must receive and drop; the deliveries are stored per tenant."""
+    return client_deliveries(
+        read_table(spark, root, "user_changes"), read_table(spark, root, "sync_sessions"), run_dir(spark, "client_catch_up"))
+
+
 def _ts(t: dt.datetime) -> str:
     return f"TIMESTAMPTZ '{t.strftime('%Y-%m-%d %H:%M:%S')}+00'"
 
@@ -198,3 +247,50 @@ matched AS (
 )
 SELECT * EXCLUDE (rn) FROM matched WHERE rn = 1
 """
+
+_MASKED = f"id, region_code, struct_pack(t := s.tenant_id, e := {q.mask_email('s.email')}, n := {q.mask_last4('s.ssn')}) AS v"
+
+MASKED_HISTORY_DIFF_SQL = f"""
+WITH a AS (SELECT {_MASKED} FROM ({_snapshot_sql(_ts(DIFF_FROM_TS))})), b AS (SELECT {_MASKED} FROM ({_snapshot_sql(_ts(DIFF_TO_TS))}))
+SELECT id, region_code, CASE WHEN a.v IS NULL THEN 'added' WHEN b.v IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       a.v.t AS tenant_id_before, b.v.t AS tenant_id_after, a.v.e AS email_before, b.v.e AS email_after,
+       a.v.n AS ssn_before, b.v.n AS ssn_after
+FROM a FULL OUTER JOIN b USING (id, region_code) WHERE a.v IS DISTINCT FROM b.v
+"""
+
+_ROW = "row(region_code, tenant_id, email, full_name, ssn, national_id_number)"
+
+MERGE_BRANCH_SQL = f"""
+WITH base AS (
+    SELECT id, row(region_code, s.tenant_id, s.email, s.full_name, s.ssn, s.national_id_number) AS r
+    FROM ({_snapshot_sql(_ts(AS_OF_TS))})
+),
+edits AS (SELECT id, op, {_ROW} AS r FROM {CHANGES} WHERE commit_ts > {_ts(AS_OF_TS)}
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY commit_ts DESC, seq DESC) = 1),
+branch AS (SELECT id, r FROM base WHERE id NOT IN (SELECT id FROM edits) UNION ALL SELECT id, r FROM edits WHERE op <> 'D'),
+sets AS (
+    SELECT id, list_sort(list(DISTINCT CAST(r AS VARCHAR)) FILTER (side = 'base')) AS b,
+           list_sort(list(DISTINCT CAST(r AS VARCHAR)) FILTER (side = 'main')) AS m,
+           list_sort(list(DISTINCT CAST(r AS VARCHAR)) FILTER (side = 'branch')) AS d
+    FROM (SELECT id, r, 'base' AS side FROM base UNION ALL SELECT id, {_ROW}, 'main' FROM app_users
+          UNION ALL SELECT id, r, 'branch' FROM branch)
+    GROUP BY id
+)
+SELECT id, CASE WHEN b IS NULL THEN 'added' WHEN d IS NULL THEN 'removed' ELSE 'changed' END AS branch_change,
+       CASE WHEN m IS NOT DISTINCT FROM b THEN 'merged' WHEN m IS NOT DISTINCT FROM d THEN 'same' ELSE 'conflict' END AS outcome
+FROM sets WHERE b IS DISTINCT FROM d
+"""
+
+CLIENT_CATCH_UP_SQL = f"""
+WITH clients AS (SELECT tenant_id, sub, max(last_flush_lsn) AS position_lsn FROM sync_sessions GROUP BY ALL),
+c AS (SELECT id, lsn, seq, CASE WHEN op <> 'D' THEN tenant_id END AS tenant FROM {CHANGES}),
+now AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC, seq DESC) = 1),
+spans AS (SELECT *, lead(lsn) OVER (PARTITION BY id ORDER BY lsn, seq) AS until FROM c),
+sends AS (SELECT k.tenant_id, k.sub, count(*) AS n FROM clients k JOIN now ON now.tenant = k.tenant_id
+          AND (k.position_lsn IS NULL OR now.lsn > k.position_lsn) GROUP BY ALL),
+drops AS (SELECT k.tenant_id, k.sub, count(*) AS n FROM clients k
+          JOIN spans s ON s.tenant = k.tenant_id AND s.lsn <= k.position_lsn AND s.until > k.position_lsn
+          JOIN now ON now.id = s.id AND now.tenant IS DISTINCT FROM k.tenant_id GROUP BY ALL)
+SELECT k.*, coalesce(s.n, 0) AS users_to_send, coalesce(d.n, 0) AS users_to_remove
+FROM clients k LEFT JOIN sends s USING (tenant_id, sub) LEFT JOIN drops d USING (tenant_id, sub)
+"""

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrane.functions import addresses, ciphers, json_text
-from terrane.operators import tokens
-from terrane.session import run_dir, written
+from terrane.operators import free_text, tokens
+from terrane.session import run_dir, shared_dir, written
 from terrane.sources.tables import read_table
 
 # The 32 key bytes 00 01 02 ... 1f.
@@ -77,6 +77,19 @@ def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
     return stored.where(~F.col("quarantined")).drop("quarantined")
 
 
+def text_vault(spark: SparkSession) -> str:
+    """Where the tokens of personal data in texts are kept for all runs, apart from the texts."""
+    return f"{shared_dir(spark)}/terrane/text_vault"
+
+
+def tokenize_free_text(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and logged SQL with tokens in place of the personal data written into them."""
+    posts = read_table(spark, root, "posts").select(F.lit("posts").alias("source"), "id", F.col("content").alias("text"))
+    log = read_table(spark, root, "query_log").select(F.lit("query_log").alias("source"), "id", F.col("description").alias("text"))
+    texts = posts.unionByName(log.dropDuplicates(["id"]))
+    return free_text.tokenize_texts(texts, text_vault(spark), run_dir(spark, "tokenize_free_text"))
+
+
 def permute_ids(spark: SparkSession, root: str) -> DataFrame:
     """National ids mapped through the keyed permutation of [0, 10^9)."""
     users = _users(spark, root, "national_id_number").where(F.col("national_id_number").isNotNull())
