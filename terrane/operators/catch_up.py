@@ -38,15 +38,15 @@ def membership_steps(changes: DataFrame, step: int) -> DataFrame:
     c = sequences.neighbors(c, "id", ["lsn", "seq"], ["lsn", "seq", "commit_ts"], step).join(now, "id")
     inside = c.where(F.col("tenant_id").isNotNull())
     here = F.col("tenant_id").eqNullSafe(F.col("_now.tenant_id"))
-    image = ["id", "tenant_id", "region_code", "created_at"]
 
-    def steps(rows: DataFrame, source: str, joined: int, held: int) -> DataFrame:
+    def step_at(source: str, joined: int, held: int):
         at = [F.col(f"{source}{c}").alias(c) for c in ("commit_ts", "lsn", "seq")]
-        return rows.select(*image, *at, F.lit(joined).alias("joined"), F.lit(held).alias("held"))
+        return F.struct(*at, F.lit(joined).alias("joined"), F.lit(held).alias("held"))
 
-    current = steps(inside.where(here & F.col("_next").isNull()), "", 1, 0)
-    gone = inside.where(~here)
-    return current.unionByName(steps(gone, "", 0, 1)).unionByName(steps(gone, "_next.", 0, -1))
+    # A user that is elsewhere now has a later change, so its stay has an end.
+    stay = F.when(~here, F.array(step_at("", 0, 1), step_at("_next.", 0, -1)))
+    steps = stay.when(F.col("_next").isNull(), F.array(step_at("", 1, 0)))
+    return inside.select("id", "tenant_id", "region_code", "created_at", F.inline(steps))
 
 
 def catch_up_line(steps: DataFrame, clients: DataFrame, step: int) -> DataFrame:
