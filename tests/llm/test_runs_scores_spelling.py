@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -111,6 +112,33 @@ def test_scores_equal_plain_counts_however_the_words_are_spread(spark, scratch,
     assert [g[4] for g in got] == pytest.approx([w[4] for w in want], rel=0.02)
 
 
+def test_long_texts_are_dealt_in_slices_and_scored_whole(spark, scratch):
+    rng = random.Random(7)
+    rows = [(k, " ".join(rng.choices([f"w{n}" for n in range(300)], k=40_000)), "x", 1, 1) for k in range(24)]
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1)
+    texts = docs.select("doc_id", "text", (F.col("doc_id") % 3 > 0).alias("learned"))
+    blocks = texts.mapInPandas(text_probability._dealt(1, {}), text_probability.BLOCKS)
+    sizes = [r[0] for r in blocks.select(F.length("followers") / 4).collect()]
+    longest = max(len(r[1]) for r in rows)
+    assert len(sizes) > 1 and max(sizes) * 2 <= text_probability.SLICE_CHARS + longest
+    found = text_probability.text_probabilities(docs, F.col("doc_id") % 3 > 0, scratch)
+    got = sorted(((r.doc_id, r.n_tokens, r.n_known, r.base_score, r.score) for r in found.collect()), key=str)
+    want = plain_scores(rows, [r[0] % 3 > 0 for r in rows])
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert [g[3] for g in got] == pytest.approx([w[3] for w in want])
+    assert [g[4] for g in got] == pytest.approx([w[4] for w in want], rel=0.02)
+
+
+def test_looking_up_many_pairs_takes_little_memory_beside_the_result():
+    contexts, followers = np.repeat(np.arange(1000, dtype=np.uint64) << np.uint64(50), 1000), np.tile(np.arange(1000, dtype=np.uint32), 1000)
+    trie = ngram_trie.PairTrie(contexts, followers, followers % 7 / 7)
+    tracemalloc.start()
+    found = trie.lookup(contexts, followers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == pytest.approx(followers % 7 / 7) and peak < 8 * found.nbytes
+
+
 def test_scores_without_rows_or_without_learned_rows(spark, docs, scratch):
     assert text_probability.text_probabilities(spark.createDataFrame([], DOCS), F.lit(True), f"{scratch}/a").collect() == []
     found = text_probability.text_probabilities(docs, F.lit(None).cast("boolean"), f"{scratch}/b").collect()
