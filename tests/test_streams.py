@@ -9,6 +9,7 @@ from terrane.operators import history
 from terrane.plans import history as hjobs
 from terrane.plans import streams as sjobs
 from terrane.plans.reports import TRAFFIC_FEED_SQL
+from terrane.sources.tables import schema
 from terrane.streaming import changes, traffic
 from terrane.streaming.versioned import period_number, stored
 from oracle import assert_matches_sql
@@ -186,6 +187,22 @@ def test_log_streams_survive_split_batches_and_restart(spark, odd_root, scratch)
     assert_matches_sql(spark.read.parquet(f"{live}/feed"), odd_root, TRAFFIC_FEED_SQL)
 
 
+def _log_in_folders(spark, folder):
+    """Made-up events, one of them twice, and a project, each table stored as a folder of files."""
+    day = dt.datetime(2025, 3, 1)
+    events = [(f"e{k}", "ERROR" if k % 3 == 0 else "READ", "t", None, "x", "AF", "Acme" if k % 2 else None, None, None, None, day)
+              for k in [*range(9), 8]]
+    project = ("p", "d", "acme", "Acme", day, None, "EU", False, None, 1)
+    for name, rows in (("query_log", events), ("projects", [project])):
+        spark.createDataFrame(rows, schema(name)).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_enrichment_reads_a_log_stored_as_a_folder(spark, scratch):
+    found = sjobs.enrich_audit_events(spark, _log_in_folders(spark, scratch)).select("id", "tenant_id", "region_code")
+    assert _rows(found) == [(f"e{k}", "acme" if k % 2 else None, "EU" if k % 2 else "US") for k in range(9)]
+
+
 def test_replica_live_view_is_newest_fifty(spark, root):
     view = sjobs.replica_live_view(spark, root).collect()
     state = history.replica_state(spark.read.parquet(f"{root}/user_changes.parquet"))
