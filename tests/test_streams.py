@@ -203,6 +203,10 @@ def test_enrichment_reads_a_log_stored_as_a_folder(spark, scratch):
     assert _rows(found) == [(f"e{k}", "acme" if k % 2 else None, "EU" if k % 2 else "US") for k in range(9)]
 
 
+def test_live_traffic_counts_a_log_stored_as_a_folder(spark, scratch):
+    assert _rows(sjobs.live_traffic(spark, _log_in_folders(spark, scratch))) == [(10, 3)]
+
+
 def test_replica_live_view_is_newest_fifty(spark, root):
     view = sjobs.replica_live_view(spark, root).collect()
     state = history.replica_state(spark.read.parquet(f"{root}/user_changes.parquet"))
